@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Email rule: word characters, dots and hyphens, '@', the same, a dot, then a
 # top-level part of at least three word characters; word characters are
@@ -30,7 +31,7 @@ def _name_key(name: str | None) -> str | None:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def name_key(names: pd.Series) -> pd.Series:
     """Outer white space trimmed, canonical decomposition, marks dropped, lower case.
 

@@ -11,14 +11,16 @@ import pandas as pd
 from storelytics.schema import TABLES
 
 
-def duckdb_result(sql: str, root: str) -> pd.DataFrame:
+def duckdb_result(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    return columns, cur.fetchall()
 
 
 def _norm(value):
@@ -27,7 +29,9 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return round(value, 6)
+        return value
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict(recursive=True))
     if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
         return tuple(_norm(v) for v in value.tolist())
     if isinstance(value, (list, tuple)):
@@ -50,15 +54,18 @@ def _norm(value):
     return value
 
 
-def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    rows = [tuple(_norm(v) for v in rec) for rec in df[columns].itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((v is None, str(v)) for v in r))
+def _sort_key(row: tuple) -> tuple:
+    return tuple((v is None, str(round(v, 4)) if isinstance(v, float) else str(v)) for v in row)
+
+
+def rows_of(records: list[tuple]) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in rec) for rec in records), key=_sort_key)
 
 
 def spark_rows(sdf, columns: list[str] | None = None) -> list[tuple]:
     columns = columns or sdf.columns
     rows = [tuple(_norm(r[c]) for c in columns) for r in sdf.select(*columns).collect()]
-    return sorted(rows, key=lambda r: tuple((v is None, str(v)) for v in r))
+    return sorted(rows, key=_sort_key)
 
 
 def assert_same_rows(left: list[tuple], right: list[tuple], rel: float = 1e-9):
@@ -73,7 +80,6 @@ def assert_same_rows(left: list[tuple], right: list[tuple], rel: float = 1e-9):
 
 
 def assert_matches_sql(sdf, sql: str, root: str, rel: float = 1e-9):
-    expected = duckdb_result(sql, root)
-    columns = list(expected.columns)
+    columns, records = duckdb_result(sql, root)
     assert sorted(sdf.columns) == sorted(columns), (sdf.columns, columns)
-    assert_same_rows(spark_rows(sdf, columns), rows_of(expected, columns), rel)
+    assert_same_rows(spark_rows(sdf, columns), rows_of(records), rel)
