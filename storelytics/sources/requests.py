@@ -25,13 +25,21 @@ def distinct_requests(log: DataFrame, key: str = "request_id") -> DataFrame:
     return log.dropDuplicates([key])
 
 
-def read_log_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a request log as a stream of Parquet files.
+def stream_path(source: str, name: str) -> str:
+    """Where the stream of table ``name`` is read from.
 
-    ``source`` is either a folder of Parquet files that grows over time or a
-    snapshot root holding ``<name>.parquet``.
+    A folder named ``<name>`` (files arriving over time) is read as is; a
+    snapshot root holding the single file ``<name>.parquet`` is read through a
+    one-file glob, since a stream source must name a folder or a pattern.
     """
-    path = source if source.endswith(".parquet") or name is None else table_path(source, name)
+    if source.rstrip("/").endswith(f"/{name}") or source.rstrip("/") == name:
+        return source
+    return table_path(source, name)[: -len("t")] + "[t]"
+
+
+def read_log_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a table as a stream of Parquet files with its declared schema."""
+    path = stream_path(source, name)
     reader = spark.readStream.schema(schema.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
