@@ -25,21 +25,32 @@ def distinct_requests(log: DataFrame, key: str = "request_id") -> DataFrame:
     return log.dropDuplicates([key])
 
 
-def stream_path(source: str, name: str) -> str:
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def stream_path(spark: SparkSession, source: str, name: str) -> str:
     """Where the stream of table ``name`` is read from.
 
-    A folder named ``<name>`` (files arriving over time) is read as is; a
-    snapshot root holding the single file ``<name>.parquet`` is read through a
-    one-file glob, since a stream source must name a folder or a pattern.
+    ``source`` may be the folder of arriving files itself (named ``<name>``),
+    a folder holding such a ``<name>/`` folder, or a snapshot root with the
+    single file ``<name>.parquet``, read through a one-file glob since a
+    stream source must name a folder or a pattern.
     """
-    if source.rstrip("/").endswith(f"/{name}") or source.rstrip("/") == name:
+    base = source.rstrip("/")
+    if base.endswith(f"/{name}") or base == name:
         return source
+    if _is_folder(spark, f"{base}/{name}"):
+        return f"{base}/{name}"
     return table_path(source, name)[: -len("t")] + "[t]"
 
 
 def read_log_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a stream of Parquet files with its declared schema."""
-    path = stream_path(source, name)
+    path = stream_path(spark, source, name)
     reader = spark.readStream.schema(schema.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

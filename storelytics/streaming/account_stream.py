@@ -1,0 +1,123 @@
+"""Account requests as a stream against an evolving user table.
+
+The user table is kept as state keyed by lower-cased email: the accounts
+currently holding that email. Sign-ups add an account, deletions remove the
+lowest user id, logins read the accounts; all in request-id order per email.
+The field checks that need no state run in Spark before grouping. Requests
+without an email never store state and are grouped under their own id.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from storelytics.functions.rules import first_failure, is_empty
+from storelytics.functions.text import is_valid_email
+from storelytics.operators.accounts import REGISTER_KINDS, credential_of
+
+OUTPUT_SCHEMA = (
+    "request_id long, ts timestamp_ntz, kind string, email string, error string, change string, "
+    "user_id long, credential string, forename string, surname string, role int"
+)
+STATE_SCHEMA = "accounts string"
+
+
+def _missing(field: str):
+    return is_empty(F.col(field)), f"Field {field} is missing."
+
+
+def prepare_requests(requests: DataFrame, users: DataFrame, first_new_id: int) -> DataFrame:
+    """Stateless checks, credentials, group keys and each email's starting accounts."""
+    kind = F.col("kind")
+    static = (
+        F.when(kind.isin(*REGISTER_KINDS), first_failure([
+            _missing("forename"), _missing("surname"), _missing("email"), _missing("password"),
+            (~is_valid_email(F.col("email")), "Invalid email."),
+            (F.length("password") < 8, "Invalid password."),
+        ]))
+        .when(kind == "login", first_failure([
+            _missing("email"), _missing("password"), (~is_valid_email(F.col("email")), "Invalid email."),
+        ]))
+        .when(kind == "delete", F.when(F.col("email").isNull(), F.lit("Unknown user.")))
+        .otherwise(F.lit("Unknown request."))
+    )
+    keyed = requests.select(
+        "request_id", "ts", "kind", "email", "forename", "surname",
+        static.alias("static_error"),
+        credential_of(F.col("password")).alias("credential"),
+        F.when(kind == "register_customer", F.lit(1)).when(kind == "register_courier", F.lit(2)).alias("role"),
+        (F.lit(first_new_id) + F.col("request_id")).alias("new_user_id"),
+        F.when(~is_empty(F.col("email")), F.lower("email")).alias("email_key"),
+    )
+    accounts = users.groupBy(F.lower("email").alias("email_key")).agg(
+        F.to_json(F.array_sort(F.collect_list(F.struct("user_id", "credential", "forename", "surname", "role"))))
+        .alias("start_accounts")
+    )
+    joined = keyed.join(accounts, "email_key", "left")
+    group = F.when(F.col("email_key").isNotNull(), F.concat(F.lit("e:"), F.col("email_key"))).otherwise(
+        F.concat(F.lit("r:"), F.col("request_id").cast("string"))
+    )
+    return joined.withColumn("_group", group)
+
+
+def _none(v):
+    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
+
+
+def judge_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("request_id")
+    keyed = str(key[0]).startswith("e:")
+    if state.exists:
+        accounts = json.loads(state.get[0])
+    else:
+        start = _none(rows["start_accounts"].iloc[0]) if len(rows) else None
+        accounts = json.loads(start) if start else []
+    out = []
+    for ev in rows.to_dict("records"):
+        err = _none(ev["static_error"])
+        rec = {"request_id": ev["request_id"], "ts": ev["ts"], "kind": ev["kind"], "email": _none(ev["email"])}
+        kind = ev["kind"]
+        if err is None and kind in REGISTER_KINDS:
+            if accounts:
+                err = "Email already exists."
+            else:
+                new = {"user_id": int(ev["new_user_id"]), "credential": ev["credential"],
+                       "forename": ev["forename"], "surname": ev["surname"], "role": int(ev["role"])}
+                accounts.append(new)
+                rec.update(change="add", **new)
+        elif err is None and kind == "login":
+            match = sorted((a for a in accounts if a["credential"] == ev["credential"]), key=lambda a: a["user_id"])
+            if not match:
+                err = "Invalid credentials."
+        elif err is None and kind == "delete":
+            if not accounts:
+                err = "Unknown user."
+            else:
+                accounts.sort(key=lambda a: a["user_id"])
+                gone = accounts.pop(0)
+                rec.update(change="remove", user_id=gone["user_id"])
+        rec["error"] = err
+        out.append(rec)
+    if keyed:
+        state.update((json.dumps(accounts),))
+    yield pd.DataFrame(out, columns=[c.split()[0] for c in OUTPUT_SCHEMA.split(", ")])
+
+
+def account_verdict_stream(requests: DataFrame, users: DataFrame, first_new_id: int) -> DataFrame:
+    prepared = prepare_requests(requests.dropDuplicates(["request_id"]), users, first_new_id)
+    return prepared.groupBy("_group").applyInPandasWithState(
+        judge_group, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def users_after(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """The user table after the accepted sign-ups and deletions of a stream."""
+    removed = changes.filter(F.col("change") == "remove").select("user_id")
+    added = changes.filter(F.col("change") == "add").select(*users.columns)
+    return users.join(removed, "user_id", "left_anti").unionByName(added.join(removed, "user_id", "left_anti"))

@@ -86,3 +86,41 @@ def read_latest(spark: SparkSession, folder: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"no complete version below {folder}")
     return read_version(spark, folder, versions[-1])
+
+
+def read_all_versions(spark: SparkSession, folder: str, part: str = "data") -> DataFrame | None:
+    """Union of one complete attempt of every version below ``folder``."""
+    paths = []
+    for batch_id in completed_versions(spark, folder):
+        attempt = _complete_attempt(spark, version_path(folder, batch_id))
+        paths.append(f"{attempt}/{part}")
+    return spark.read.parquet(*paths) if paths else None
+
+
+def write_version_parts(parts: dict[str, DataFrame], folder: str, batch_id: int) -> str:
+    """Write several tables as one attempt of version ``batch_id``, marker last."""
+    path = f"{version_path(folder, batch_id)}/a={uuid.uuid4().hex}"
+    spark = None
+    for name, df in parts.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+        spark = df.sparkSession
+    spark.createDataFrame([(batch_id,)], "batch long").coalesce(1).write.mode("errorifexists").json(
+        f"{path}/{MARKER}"
+    )
+    return path
+
+
+def read_version_part(spark: SparkSession, folder: str, batch_id: int, part: str) -> DataFrame:
+    attempt = _complete_attempt(spark, version_path(folder, batch_id))
+    if attempt is None:
+        raise FileNotFoundError(f"version {batch_id} below {folder} is not complete")
+    return spark.read.parquet(f"{attempt}/{part}")
+
+
+def read_all_versions_before(spark: SparkSession, folder: str, batch_id: int, part: str) -> DataFrame | None:
+    """Union of ``part`` of every complete version older than ``batch_id``."""
+    paths = []
+    for b in completed_versions(spark, folder):
+        if b < batch_id:
+            paths.append(f"{_complete_attempt(spark, version_path(folder, b))}/{part}")
+    return spark.read.parquet(*paths) if paths else None

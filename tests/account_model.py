@@ -105,3 +105,47 @@ def streaks(requests, users):
             best = max(best, run)
         out[k] = (k, len(seq), len(fails), best, fails[-1][1])
     return out
+
+
+def evolving(requests, users):
+    """Account requests applied in request order against a changing user table."""
+    accounts = {}
+    for u in users:
+        accounts.setdefault(u["email"].lower(), []).append(u)
+    out = {}
+    for r in sorted(requests, key=lambda r: r["request_id"]):
+        kind, email = r["kind"], r["email"]
+        key = email.lower() if not empty(email) else None
+        err = None
+        if kind in ("register_customer", "register_courier"):
+            for f in ("forename", "surname", "email", "password"):
+                if empty(r[f]):
+                    err = f"Field {f} is missing."
+                    break
+            if err is None and not EMAIL.fullmatch(email):
+                err = "Invalid email."
+            if err is None and len(r["password"]) < 8:
+                err = "Invalid password."
+            if err is None and accounts.get(key):
+                err = "Email already exists."
+            if err is None:
+                accounts.setdefault(key, []).append({"user_id": 10**12 + r["request_id"], "credential": sha(r["password"])})
+        elif kind == "login":
+            if empty(email):
+                err = "Field email is missing."
+            elif empty(r["password"]):
+                err = "Field password is missing."
+            elif not EMAIL.fullmatch(email):
+                err = "Invalid email."
+            elif not any(a["credential"] == sha(r["password"]) for a in accounts.get(key, [])):
+                err = "Invalid credentials."
+        elif kind == "delete":
+            if email is None or not accounts.get(key):
+                err = "Unknown user."
+            else:
+                accounts[key].sort(key=lambda a: a["user_id"])
+                accounts[key].pop(0)
+        else:
+            err = "Unknown request."
+        out[r["request_id"]] = (r["request_id"], kind, email, err)
+    return out
