@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelytics.functions.money import left_to_right_sum, truncate_to_units
 from storelytics.schema import STATUS_DELIVERED
 
 
@@ -74,3 +75,19 @@ def category_statistics(
     return ranked.select(
         F.row_number().over(order).cast("int").alias("rank"), "category_id", "name", "sold"
     )
+
+
+def order_totals(priced_lines: DataFrame, item_order: list[str]) -> DataFrame:
+    """Per order: line count, exact left-to-right total and truncated escrow amount.
+
+    ``priced_lines`` holds ``order_id``, ``price``, ``quantity`` and the
+    columns of ``item_order``, which orders an order's lines. Floating-point
+    addition is not associative, so lines are gathered per order, sorted and
+    folded in that order; the gathered array is one order's lines.
+    """
+    amount = F.struct(*[F.col(c) for c in item_order], (F.col("price") * F.col("quantity")).alias("_amount"))
+    per_order = priced_lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("items"), F.array_sort(F.collect_list(amount)).alias("_lines")
+    )
+    total = left_to_right_sum(F.transform("_lines", lambda s: s["_amount"]))
+    return per_order.select("order_id", "items", total.alias("total"), truncate_to_units(total).alias("held"))
