@@ -207,8 +207,14 @@ def replay_order_events(events: DataFrame, store_orders: DataFrame, escrows: Dat
     """
     parsed = parse_order_ref(events)
     start = order_start_state(store_orders, escrows)
-    candidates = _static_flags(parsed.filter(F.col("order_id").isNotNull()).join(start, "order_id"))
-    thresholds = replay_thresholds(candidates).withColumn("_known", F.lit(True))
+    # The narrow candidate rows feed four aggregation rounds and the per-order
+    # thresholds feed every output: both are materialised once (checkpoints
+    # in the shared folder), so no output re-runs the rounds.
+    candidates = _static_flags(parsed.filter(F.col("order_id").isNotNull()).join(start, "order_id")).select(
+        "order_id", "escrow_id", "s0", "total", "t_units", "h0", "courier0", "owner_address", "customer_address",
+        "request_id", "kind", "address", "ok_pay", "ok_pick", "ok_deliver",
+    ).checkpoint()
+    thresholds = replay_thresholds(candidates).withColumn("_known", F.lit(True)).checkpoint()
 
     rid = F.col("request_id")
     before = _state_before(rid)
@@ -218,6 +224,7 @@ def replay_order_events(events: DataFrame, store_orders: DataFrame, escrows: Dat
         .withColumn("_held_before", before["held"])
         .withColumn("_courier_before", before["courier"])
         .withColumn("error", _verdict(before))
+        .checkpoint()
     )
     accepted = F.col("error").isNull()
     known = F.coalesce(F.col("_known"), F.lit(False))
