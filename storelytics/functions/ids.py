@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelytics.session import checkpoint_root
+from storelytics.session import materialize
 
 _POSITION_BITS = 33
 
@@ -34,15 +34,13 @@ def with_sequential_ids(
     the same ids.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
+    tagged = materialize(
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_seq_mid", F.monotonically_increasing_id())
         .withColumn("_seq_part", F.shiftright("_seq_mid", _POSITION_BITS))
         .withColumn("_seq_pos", F.col("_seq_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
-        .checkpoint()
     )
     # One row per partition: a bounded table, so a global window and a
     # broadcast are safe here.

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from storelytics.functions.ids import max_id, with_sequential_ids
 from storelytics.functions.rules import first_failure
+from storelytics.session import materialize
 
 # A decimal number: optional sign, digits with an optional point (or a point
 # and digits), optional exponent, white space around.
@@ -121,7 +122,7 @@ def _settle_files(files: DataFrame, incidence: DataFrame) -> DataFrame:
     """
     state = files.select("seq", F.lit(None).cast("boolean").alias("accepted"))
     for _ in range(MAX_ROUNDS):
-        state = state.checkpoint()
+        state = materialize(state)
         if state.filter(F.col("accepted").isNull()).isEmpty():
             break
         inc = incidence.join(state, "seq")
@@ -197,7 +198,7 @@ def upload_catalog(
     """Apply uploaded catalog files in order; return verdicts and the new catalog."""
     checked = check_lines(lines, products)
     verdicts, accepted_lines = judge_files(checked)
-    accepted_lines = accepted_lines.checkpoint()
+    accepted_lines = materialize(accepted_lines)
 
     new_products = with_sequential_ids(
         accepted_lines.select("seq", "line_no", "name", "price", "categories_raw"),

@@ -37,6 +37,7 @@ from storelytics.functions import json as J
 from storelytics.functions.addresses import canonical_address, is_address, same_account
 from storelytics.functions.money import payout_columns, truncate_to_units
 from storelytics.functions.rules import first_failure, is_empty
+from storelytics.session import materialize
 
 KINDS = ("pay", "pick_up", "deliver")
 
@@ -210,21 +211,22 @@ def replay_order_events(events: DataFrame, store_orders: DataFrame, escrows: Dat
     # The narrow candidate rows feed four aggregation rounds and the per-order
     # thresholds feed every output: both are materialised once (checkpoints
     # in the shared folder), so no output re-runs the rounds.
-    candidates = _static_flags(parsed.filter(F.col("order_id").isNotNull()).join(start, "order_id")).select(
-        "order_id", "escrow_id", "s0", "total", "t_units", "h0", "courier0", "owner_address", "customer_address",
-        "request_id", "kind", "address", "ok_pay", "ok_pick", "ok_deliver",
-    ).checkpoint()
-    thresholds = replay_thresholds(candidates).withColumn("_known", F.lit(True)).checkpoint()
+    candidates = materialize(
+        _static_flags(parsed.filter(F.col("order_id").isNotNull()).join(start, "order_id")).select(
+            "order_id", "escrow_id", "s0", "total", "t_units", "h0", "courier0", "owner_address", "customer_address",
+            "request_id", "kind", "address", "ok_pay", "ok_pick", "ok_deliver",
+        )
+    )
+    thresholds = materialize(replay_thresholds(candidates).withColumn("_known", F.lit(True)))
 
     rid = F.col("request_id")
     before = _state_before(rid)
-    judged = (
+    judged = materialize(
         parsed.join(thresholds, "order_id", "left")
         .withColumn("_status_before", before["status"])
         .withColumn("_held_before", before["held"])
         .withColumn("_courier_before", before["courier"])
         .withColumn("error", _verdict(before))
-        .checkpoint()
     )
     accepted = F.col("error").isNull()
     known = F.coalesce(F.col("_known"), F.lit(False))

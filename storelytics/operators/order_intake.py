@@ -20,6 +20,7 @@ from storelytics.functions.addresses import is_address
 from storelytics.functions.ids import max_id, with_sequential_ids
 from storelytics.functions.money import left_to_right_sum
 from storelytics.functions.rules import first_failure
+from storelytics.session import materialize
 
 LINES_TYPE = "array<struct<pos:int,product_id:bigint,quantity:bigint>>"
 REQUESTS_MISSING = "Field requests is missing."
@@ -175,7 +176,7 @@ def take_orders(
     requests: DataFrame, products: DataFrame, store_orders: DataFrame, order_lines: DataFrame, escrows: DataFrame
 ) -> IntakeResult:
     """Judge, price and place order requests (one row per request id)."""
-    verdicts = judge_order_requests(requests, products).checkpoint()
+    verdicts = materialize(judge_order_requests(requests, products))
     return place_orders(
         verdicts,
         current_owner_address(store_orders, escrows),

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelytics.session import materialize
+
 MAX_ITERATIONS = 1_000
 
 
@@ -29,8 +31,8 @@ def customer_address_edges(store_orders: DataFrame, escrows: DataFrame) -> DataF
 
 def connected_emails(edges: DataFrame) -> DataFrame:
     """(email, label): label is the smallest email of the component."""
-    edges = edges.checkpoint()
-    labels = edges.select("email").distinct().withColumn("label", F.col("email")).checkpoint()
+    edges = materialize(edges)
+    labels = materialize(edges.select("email").distinct().withColumn("label", F.col("email")))
     for _ in range(MAX_ITERATIONS):
         by_address = edges.join(labels, "email").groupBy("address").agg(F.min("label").alias("label"))
         proposed = edges.join(by_address, "address").groupBy("email").agg(F.min("label").alias("proposed"))
@@ -39,7 +41,7 @@ def connected_emails(edges: DataFrame) -> DataFrame:
             F.least("label", F.coalesce("proposed", "label")).alias("label"),
             F.col("label").alias("_old"),
         )
-        updated = updated.checkpoint()
+        updated = materialize(updated)
         stable = updated.filter(F.col("label") != F.col("_old")).isEmpty()
         labels = updated.drop("_old")
         if stable:

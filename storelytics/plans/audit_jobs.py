@@ -11,7 +11,7 @@ from storelytics.operators.lifecycle import replay_order_events
 from storelytics.operators.order_intake import judge_order_requests
 from storelytics.plans.account_jobs import account_verdicts
 from storelytics.schema import SNAPSHOT_TABLES
-from storelytics.session import new_run_dir
+from storelytics.session import materialize, new_run_dir
 from storelytics.sources.requests import distinct_requests, read_log
 from storelytics.sources.store import read_table, write_tables
 
@@ -45,7 +45,7 @@ def rejection_reason_counts(spark: SparkSession, root: str) -> DataFrame:
 def store_integrity_check(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Report every rule a snapshot row breaks; write quarantine and clean snapshot."""
     tables = {name: read_table(spark, root, name) for name in SNAPSHOT_TABLES}
-    flagged = {name: integrity.flag_table(name, df, tables).checkpoint() for name, df in tables.items()}
+    flagged = {name: materialize(integrity.flag_table(name, df, tables)) for name, df in tables.items()}
     path = out or new_run_dir(spark, "store_integrity_check")
     clean, quarantine = {}, {}
     for name, df in flagged.items():

@@ -19,7 +19,7 @@ from storelytics.operators.order_reports import delivery_queue
 from storelytics.operators.request_logs import request_kind
 from storelytics.operators.statistics import product_statistics
 from storelytics.schema import REQUEST_LOGS
-from storelytics.session import new_run_dir
+from storelytics.session import materialize, new_run_dir
 from storelytics.sources.requests import read_log_stream
 from storelytics.sources.store import read_table
 from storelytics.streaming import common
@@ -204,10 +204,10 @@ def order_intake_stream(
         else:
             c = common.read_version_part(spark, folder, prev, "counters").first()
             order_start, item_start = c["order_id"], c["item_id"]
-        verdicts = judge_order_requests(batch, products).checkpoint()
+        verdicts = materialize(judge_order_requests(batch, products))
         placed = place_orders(verdicts, owner, order_start, item_start)
-        new_orders = placed.new_orders.checkpoint()
-        new_lines = placed.new_lines.checkpoint()
+        new_orders = materialize(placed.new_orders)
+        new_lines = materialize(placed.new_lines)
         counters = spark.createDataFrame(
             [(max(order_start, max_id(new_orders, "order_id")), max(item_start, max_id(new_lines, "item_id")))],
             "order_id long, item_id long",
