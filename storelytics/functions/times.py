@@ -38,3 +38,9 @@ def days_between(start: Column, end: Column) -> Column:
 def whole_days_between(start: Column, end: Column) -> Column:
     """Whole days from start to end, rounded down."""
     return F.floor(micros_between(start, end) / F.lit(MICROS_PER_DAY))
+
+
+def hour_start(ts: Column) -> Column:
+    """The zone-less timestamp truncated to its hour, without passing through
+    the session time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

@@ -1,6 +1,7 @@
 """Approximate aggregates for large tables.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
+Distinct counts use HyperLogLog++ (``approx_count_distinct``), made exact
+for small groups where a sketch's collisions would cost too much, and quantiles
 the Greenwald-Khanna summary (``percentile_approx``); both merge partial
 sketches per map task, so a group's size never matters for memory. Heavy
 hitters are exact: a partial sum per product is as cheap as a sketch.
@@ -16,6 +17,31 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.01
 # Quantile accuracy: the rank error is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 100_000
+# Below this estimate a group is counted exactly: a sketch's register
+# collisions cost whole units there, which is a large share of a small count.
+EXACT_BELOW = 1_000
+
+
+def distinct_estimate(df: DataFrame, keys: list, value: str, alias: str) -> DataFrame:
+    """Distinct non-null ``value`` per group of ``keys``: a HyperLogLog++
+    estimate, replaced by the exact count where the estimate is small.
+
+    The exact pass only touches rows of small groups, so its shuffle is at
+    most ``EXACT_BELOW`` distinct pairs per group; large groups keep the
+    sketch, whose relative error there is a fraction of a percent.
+    """
+    sketch = df.groupBy(*keys).agg(F.approx_count_distinct(value, DISTINCT_RSD).alias("_est"))
+    small = sketch.filter(F.col("_est") < EXACT_BELOW).select(*keys)
+    exact = (
+        df.select(*keys, value)
+        .join(small, keys, "left_semi")
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.count(value).alias("_exact"))
+    )
+    return sketch.join(exact, keys, "left").select(
+        *keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(alias)
+    )
 
 
 def approx_distinct_buyers_per_product(order_lines: DataFrame, store_orders: DataFrame) -> DataFrame:
@@ -23,9 +49,7 @@ def approx_distinct_buyers_per_product(order_lines: DataFrame, store_orders: Dat
     lines = order_lines.select("order_id", "product_id").join(
         store_orders.select("order_id", "customer_email"), "order_id"
     )
-    return lines.groupBy("product_id").agg(
-        F.approx_count_distinct("customer_email", DISTINCT_RSD).cast("double").alias("approx_buyers")
-    )
+    return distinct_estimate(lines, ["product_id"], "customer_email", "approx_buyers")
 
 
 def approx_order_total_quantiles(store_orders: DataFrame) -> DataFrame:
@@ -43,9 +67,8 @@ def approx_order_total_quantiles(store_orders: DataFrame) -> DataFrame:
 
 def approx_daily_active_customers(order_requests: DataFrame) -> DataFrame:
     """Estimated distinct customer emails sending order requests per day."""
-    return order_requests.groupBy(F.to_date("ts").alias("day")).agg(
-        F.approx_count_distinct("customer_email", DISTINCT_RSD).cast("double").alias("approx_customers")
-    )
+    days = order_requests.select(F.to_date("ts").alias("day"), "customer_email")
+    return distinct_estimate(days, ["day"], "customer_email", "approx_customers")
 
 
 def approx_top_products(order_lines: DataFrame, max_rows: int = 20, min_share: float = 0.005) -> DataFrame:
@@ -56,15 +79,15 @@ def approx_top_products(order_lines: DataFrame, max_rows: int = 20, min_share: f
     """
     per_product = order_lines.groupBy("product_id").agg(F.sum("quantity").alias("q"))
     grand_total = order_lines.agg(F.sum("quantity")).first()[0] or 0
-    shares = per_product.withColumn("Q", F.lit(grand_total).cast("long"))
+    shares = per_product.withColumn("_grand_total", F.lit(grand_total).cast("long"))
     listed = (
-        shares.filter(F.col("q") >= F.col("Q") * F.lit(min_share))
+        shares.filter(F.col("q") >= F.col("_grand_total") * F.lit(min_share))
         .orderBy(F.desc("q"), F.asc("product_id"))
         .limit(max_rows)
     )
     return listed.select(
         "product_id",
         F.col("q").cast("double").alias("approx_quantity"),
-        (F.col("q") / F.col("Q")).alias("share"),
+        (F.col("q") / F.col("_grand_total")).alias("share"),
     )
 

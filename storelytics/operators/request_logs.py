@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelytics.functions.times import hour_start
+
 
 def request_kind(log_name: str) -> Column:
     """What a request asks for: the order log has one kind, the access log's
@@ -49,7 +51,7 @@ def hourly_request_volume(logs: Mapping[str, DataFrame], time_col: str = "hour")
         parts.append(
             log.select(
                 F.lit(name).alias("log"),
-                F.date_trunc("hour", "ts").cast("timestamp_ntz").alias(time_col),
+                hour_start(F.col("ts")).alias(time_col),
                 request_kind(name).alias("kind"),
                 "request_id",
             )
