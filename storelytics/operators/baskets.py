@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelytics.session import materialize
+
 INITIAL_FREQUENT = 2000
 
 
@@ -53,12 +55,13 @@ def basket_pairs(order_lines: DataFrame, k: int = 100, initial_frequent: int = I
             .groupBy(F.col("p.product_a").alias("product_a"), F.col("p.product_b").alias("product_b"))
             .agg(F.count(F.lit(1)).alias("orders"))
         )
-        top = counts.filter(F.col("orders") >= threshold).orderBy(
-            F.desc("orders"), F.asc("product_a"), F.asc("product_b")
-        ).limit(k).cache()
+        top = materialize(
+            counts.filter(F.col("orders") >= threshold)
+            .orderBy(F.desc("orders"), F.asc("product_a"), F.asc("product_b"))
+            .limit(k)
+        )
         if threshold <= 1 or m >= products or top.count() >= k:
             break
-        top.unpersist()
         m *= 4
     support.unpersist()
     w = Window.orderBy(F.desc("orders"), F.asc("product_a"), F.asc("product_b"))

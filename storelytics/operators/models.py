@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelytics.functions.times import ntz_literal, whole_days_between
+from storelytics.session import materialize
 
 FEATURES = [
     "log_total", "items", "log_quantity", "products", "under_one_unit",
@@ -87,9 +88,10 @@ def order_completion_model(
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
     auc = evaluator.evaluate(score(held_out)) if not held_out.isEmpty() else float("nan")
     open_orders = feats.filter(F.col("status").isin(0, 1))
-    scored = score(open_orders).select(
-        "order_id", "status", vector_to_array("probability")[1].alias("p_delivered")
+    scored = materialize(
+        score(open_orders).select("order_id", "status", vector_to_array("probability")[1].alias("p_delivered"))
     )
+    feats.unpersist()
     return scored, auc
 
 

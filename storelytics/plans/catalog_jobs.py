@@ -9,10 +9,15 @@ from storelytics.session import new_run_dir
 from storelytics.sources.store import read_table, write_tables
 
 
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    """Uploaded lines, one row per (file, line number) even if redelivered."""
+    return read_table(spark, root, "catalog_lines").dropDuplicates(["file", "line_no"])
+
+
 def run_catalog_upload(spark: SparkSession, root: str, out: str | None = None) -> str:
     """Apply every uploaded file and write the new catalog snapshot with the verdicts."""
     result = cu.upload_catalog(
-        read_table(spark, root, "catalog_lines"),
+        _lines(spark, root),
         read_table(spark, root, "products"),
         read_table(spark, root, "categories"),
         read_table(spark, root, "product_categories"),
@@ -38,7 +43,7 @@ def catalog_upload(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_line_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every bad line of every file, each judged alone against the catalog."""
-    return cu.catalog_line_audit(read_table(spark, root, "catalog_lines"), read_table(spark, root, "products"))
+    return cu.catalog_line_audit(_lines(spark, root), read_table(spark, root, "products"))
 
 
 def owner_upload_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,6 @@ rejection counts against the per-log verdicts."""
 
 import os
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 

@@ -45,3 +45,37 @@ JOBS = {
 def test_report_matches_sql(spark, name, scale):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_matches_sql(JOBS[name](spark, root), reference_sql(name), root)
+
+
+def _name_key(name):
+    import unicodedata
+
+    decomposed = unicodedata.normalize("NFD", name.strip())
+    return "".join(c for c in decomposed if not unicodedata.combining(c)).lower()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_product_name_collisions_match_model(spark, scale):
+    import pyarrow.parquet as pq
+
+    from tests.compare import assert_same_rows, rows_of, spark_rows
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    products = pq.read_table(os.path.join(root, "products.parquet")).to_pylist()
+    groups = {}
+    for p in products:
+        groups.setdefault(_name_key(p["name"]), []).append(p)
+    expected = [
+        (p["product_id"], p["name"], k, len(ps)) for k, ps in groups.items() if len(ps) >= 2 for p in ps
+    ]
+    got = r.product_name_collisions(spark, root)
+    assert_same_rows(spark_rows(got, ["product_id", "name", "name_key", "group_size"]), rows_of(expected))
+
+
+def test_name_key_ignores_case_accents_and_outer_space(spark):
+    from storelytics.functions.text import name_key
+
+    # Made-up product names.
+    df = spark.createDataFrame([("  Café Crème ",), ("CAFE CREME",), ("café crème",)], "name string")
+    keys = {row.k for row in df.select(name_key("name").alias("k")).collect()}
+    assert keys == {"cafe creme"}

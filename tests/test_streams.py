@@ -5,8 +5,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
-from pyspark.sql import functions as F
 
 from storelytics.operators.lifecycle import replay_order_events
 from storelytics.operators.order_reports import delivery_queue
