@@ -22,7 +22,11 @@ SCALES = ["sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", ["login_audit", "access_audit", "access_denials_by_endpoint"])
+@pytest.mark.parametrize(
+    "name",
+    ["login_audit", "access_audit", "access_denials_by_endpoint", "user_registration", "user_deletion",
+     "failed_login_streaks"],
+)
 def test_matches_sql(spark, name, scale):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_matches_sql(getattr(jobs, name)(spark, root), reference_sql(name), root)
