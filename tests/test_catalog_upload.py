@@ -41,6 +41,15 @@ def test_line_audit_matches_model(spark, scale):
     assert_same_rows(spark_rows(got, ["file", "line_no", "error"]), rows_of(expected))
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_line_audit_matches_sql(spark, scale):
+    from storelytics.plans.sql import reference_sql
+    from tests.compare import assert_matches_sql
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_matches_sql(jobs.catalog_line_audit(spark, root), reference_sql("catalog_line_audit"), root)
+
+
 def _lines(spark, files):
     rows = []
     for i, (name, body) in enumerate(files):

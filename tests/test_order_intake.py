@@ -30,6 +30,15 @@ def test_intake_matches_model(spark, scale):
     assert_same_rows(spark_rows(got, ["request_id", "error", "total", "item_count"]), rows_of(expected), rel=0)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_intake_matches_sql(spark, scale):
+    from storelytics.plans.sql import reference_sql
+    from tests.compare import assert_matches_sql
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_matches_sql(order_jobs.order_intake(spark, root), reference_sql("order_intake"), root, rel=0)
+
+
 ADDR = "0x" + "aB" * 20  # made-up address
 
 
