@@ -153,3 +153,19 @@ def test_lifecycle_golden_scenario(spark):
     assert final_orders == {1: 2, 2: 0, 3: 0}
     final_escrows = {r.escrow_id: (r.held, r.courier_address) for r in result.escrows.collect()}
     assert final_escrows["e1"] == (179, COURIER.lower())
+
+
+LIFECYCLE_JOBS = [
+    "order_lifecycle_batch", "order_payment", "order_pickup", "order_delivery", "courier_earnings",
+    "owner_daily_revenue", "courier_workload", "order_cycle_times", "courier_delivery_times",
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", LIFECYCLE_JOBS)
+def test_lifecycle_jobs_match_sql(spark, name, scale):
+    from storelytics.plans.sql import reference_sql
+    from tests.compare import assert_matches_sql
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_matches_sql(getattr(jobs, name)(spark, root), reference_sql(name), root)
