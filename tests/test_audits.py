@@ -66,3 +66,9 @@ def test_rejection_counts_cover_every_request(spark, sf01):
     for log in ("order_requests", "order_events", "account_requests", "access_log"):
         ids = pq.read_table(os.path.join(sf01, f"{log}.parquet"), columns=["request_id"]).to_pandas()
         assert totals[log] == ids["request_id"].nunique()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_linked_groups_match_sql(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_matches_sql(audit_jobs.linked_customer_groups(spark, root), reference_sql("linked_customer_groups"), root)

@@ -181,3 +181,11 @@ def test_catalog_upload_stream_equals_batch(spark, sf01, scratch):
     got = jobs.catalog_upload_stream(spark, sf01, source=folder, out=out, max_files_per_trigger=1)
     cols = ["file", "error", "products_added"]
     assert_same_rows(spark_rows(got, cols), spark_rows(catalog_upload(spark, sf01), cols))
+
+
+def test_live_tables_match_sql(spark, sf01):
+    from storelytics.plans.sql import reference_sql
+    from tests.compare import assert_matches_sql
+
+    assert_matches_sql(jobs.live_product_statistics(spark, sf01), reference_sql("live_product_statistics"), sf01)
+    assert_matches_sql(jobs.live_delivery_queue(spark, sf01), reference_sql("live_delivery_queue"), sf01)
