@@ -97,3 +97,13 @@ def test_chained_conflicts_and_catalog_growth(spark):
     assert pan_links == [1, 2]
     link_ids = sorted(r.link_id for r in result.product_categories.collect())
     assert link_ids == list(range(1, len(link_ids) + 1))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("name", ["catalog_upload", "owner_upload_summary"])
+def test_upload_jobs_match_sql(spark, scale, name):
+    from storelytics.plans.sql import reference_sql
+    from tests.compare import assert_matches_sql
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_matches_sql(getattr(jobs, name)(spark, root), reference_sql(name), root)
