@@ -72,3 +72,9 @@ def test_rejection_counts_cover_every_request(spark, sf01):
 def test_linked_groups_match_sql(spark, scale):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_matches_sql(audit_jobs.linked_customer_groups(spark, root), reference_sql("linked_customer_groups"), root)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_rejection_counts_match_sql(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_matches_sql(audit_jobs.rejection_reason_counts(spark, root), reference_sql("rejection_reason_counts"), root)
