@@ -189,3 +189,10 @@ def test_live_tables_match_sql(spark, sf01):
 
     assert_matches_sql(jobs.live_product_statistics(spark, sf01), reference_sql("live_product_statistics"), sf01)
     assert_matches_sql(jobs.live_delivery_queue(spark, sf01), reference_sql("live_delivery_queue"), sf01)
+
+
+def test_account_stream_matches_sql(spark, sf01):
+    from storelytics.plans.sql import reference_sql
+    from tests.compare import assert_matches_sql
+
+    assert_matches_sql(jobs.account_requests_stream(spark, sf01), reference_sql("account_requests_stream"), sf01)
