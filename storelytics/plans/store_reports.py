@@ -115,7 +115,11 @@ def order_line_facts(spark: SparkSession, root: str, out: str | None = None) ->
         *_t(spark, root, "order_lines", "store_orders", "products", "product_categories", "categories", "escrows")
     )
     path = out or new_run_dir(spark, "order_line_facts")
-    facts.withColumn("order_day", F.to_date("created_at")).write.partitionBy("order_day").parquet(path)
+    # Range partitioning on (day, line) gives each task a contiguous span of
+    # days, so it writes a few day folders instead of one file for every day.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dated = facts.withColumn("order_day", F.to_date("created_at"))
+    dated.repartitionByRange(n, "order_day", "item_id").write.partitionBy("order_day").parquet(path)
     return spark.read.parquet(path).select(*facts.columns)
 
 

@@ -157,7 +157,7 @@ def test_lifecycle_golden_scenario(spark):
 
 LIFECYCLE_JOBS = [
     "order_lifecycle_batch", "order_payment", "order_pickup", "order_delivery", "courier_earnings",
-    "owner_daily_revenue", "courier_workload", "order_cycle_times", "courier_delivery_times",
+    "owner_daily_revenue", "courier_workload", "order_cycle_times", "courier_delivery_times", "order_settlements",
 ]
 
 

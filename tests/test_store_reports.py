@@ -28,6 +28,7 @@ JOBS = {
     "basket_pairs": r.basket_pairs,
     "order_line_facts": r.order_line_facts,
     "catalog_search": r.catalog_search,
+    "catalog_search_categories": r.catalog_search_categories,
     "customer_order_history": r.customer_order_history,
     "customer_spend_summary": r.customer_spend_summary,
     "customer_order_gaps": r.customer_order_gaps,
