@@ -12,8 +12,10 @@ _HERE = Path(__file__).resolve().parent
 
 
 def reference_sql(name: str) -> str:
+    """The SQL text of ``<name>.sql`` in this folder."""
     return (_HERE / f"{name}.sql").read_text()
 
 
 def available() -> list[str]:
+    """Names of the jobs with reference SQL."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -71,6 +71,7 @@ def _none(v):
 
 
 def judge_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Judge one email's requests of a micro-batch in request order against its accounts."""
     rows = pd.concat(list(batches), ignore_index=True).sort_values("request_id")
     keyed = str(key[0]).startswith("e:")
     if state.exists:
@@ -110,6 +111,7 @@ def judge_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 
 def account_verdict_stream(requests: DataFrame, users: DataFrame, first_new_id: int) -> DataFrame:
+    """Streaming verdicts for account requests, de-duplicated, with per-email state."""
     prepared = prepare_requests(requests.dropDuplicates(["request_id"]), users, first_new_id)
     return prepared.groupBy("_group").applyInPandasWithState(
         judge_group, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout

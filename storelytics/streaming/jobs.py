@@ -42,6 +42,7 @@ def order_lifecycle_stream(
 
 
 def settlements_of(verdicts: DataFrame) -> DataFrame:
+    """The settlement rows among streamed lifecycle verdicts."""
     return verdicts.filter(F.col("error").isNull() & (F.col("kind") == "deliver")).select(
         "request_id", "ts", "order_id", "owner_address", "courier_address", "released",
         "owner_amount", "courier_amount", "remainder",
