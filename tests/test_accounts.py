@@ -98,3 +98,70 @@ def test_registration_rules_on_made_up_rows(spark):
     creds = {r.email: r.credential for r in accepted.collect()}
     assert creds["a@example.com"] == model.sha("password1")
     assert "password" not in accepted.columns
+
+
+def test_access_rules_on_made_up_rows(spark):
+    import datetime as dt
+
+    from storelytics.operators.accounts import audit_access
+    from storelytics.schema import ACCESS_LOG
+
+    t = dt.datetime(2026, 1, 1)
+    rows = [
+        (1, t, "/update", "o@example.com", ["owner"]),
+        (2, t, "/update", None, None),
+        (3, t, "/update", "c@example.com", ["customer"]),
+        (4, t, "/update", "x@example.com", ["courier", "owner"]),
+        (5, t, "/order", "c@example.com", []),
+        (6, t, "/order", "c@example.com", ["Customer"]),
+        (7, t, "/pick_up_order", "k@example.com", ["courier"]),
+        (8, t, "/delete", "k@example.com", []),
+        (9, t, "/delete", None, None),
+        (10, t, "/login", None, None),
+        (11, t, "/Update", "o@example.com", ["owner"]),
+        (12, t, "/status", "c@example.com", [None, "customer"]),
+    ]
+    got = {r.request_id: r.error for r in audit_access(spark.createDataFrame(rows, ACCESS_LOG)).collect()}
+    denied = "Missing Authorization Header"
+    assert got == {
+        1: None, 2: denied, 3: denied, 4: denied, 5: denied, 6: denied, 7: None, 8: None,
+        9: denied, 10: None, 11: "Unknown endpoint.", 12: denied,
+    }
+
+
+def test_login_rules_on_made_up_rows(spark):
+    import datetime as dt
+
+    from storelytics.operators.accounts import audit_logins
+    from storelytics.schema import ACCOUNT_REQUESTS, USERS
+
+    t = dt.datetime(2026, 1, 1)
+    # Made-up accounts and passwords for the test.
+    users = spark.createDataFrame(
+        [(1, "owner@example.com", model.sha("ownerpass"), "Olga", "Owner", 0),
+         (2, "Cust@Example.com", model.sha("custpass1"), "Carl", "Cust", 1),
+         (3, "kur@example.com", model.sha("kurpass11"), "Kim", "Kur", 2)],
+        USERS,
+    )
+    reqs = spark.createDataFrame(
+        [(1, t, "login", "owner@example.com", "ownerpass", None, None),
+         (2, t, "login", "cust@EXAMPLE.com", "custpass1", None, None),
+         (3, t, "login", "kur@example.com", "wrong", None, None),
+         (4, t, "login", "", "x", None, None),
+         (5, t, "login", "kur@example.com", "", None, None),
+         (6, t, "login", "kur@example.io", "kurpass11", None, None),
+         (7, t, "login", "kur@example.com", "kurpass11", None, None),
+         (8, t, "register_customer", "kur@example.com", "kurpass11", "K", "K")],
+        ACCOUNT_REQUESTS,
+    )
+    got = {r.request_id: (r.error, r.forename, r.role) for r in audit_logins(reqs, users).collect()}
+    assert got == {
+        1: (None, "Olga", "owner"),
+        2: (None, "Carl", "customer"),
+        3: ("Invalid credentials.", None, None),
+        4: ("Field email is missing.", None, None),
+        5: ("Field password is missing.", None, None),
+        6: ("Invalid email.", None, None),
+        7: (None, "Kim", "courier"),
+    }
+    assert "credential" not in audit_logins(reqs, users).columns
