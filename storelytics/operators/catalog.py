@@ -58,8 +58,13 @@ def status_label(status: Column) -> Column:
 
 
 def iso_seconds(ts: Column) -> Column:
-    """Zone-less time written like 2026-03-05T14:07:09Z, fraction dropped."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    """Zone-less time written like 2026-03-05T14:07:09Z, fraction dropped.
+
+    Built from the zone-less text form, so no session time zone (and no
+    daylight-saving gap) can shift it.
+    """
+    text = ts.cast("timestamp_ntz").cast("string")
+    return F.concat(F.regexp_replace(F.substring(text, 1, 19), " ", "T"), F.lit("Z"))
 
 
 def customer_order_history(
