@@ -55,3 +55,17 @@ def test_lifecycle_does_not_depend_on_shuffle_partitions(spark, sf01):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert outputs[0] == outputs[1]
+
+
+def test_time_reports_ignore_the_session_time_zone(spark, sf01):
+    from storelytics.plans import store_reports
+    from storelytics.plans.sql import reference_sql
+    from tests.compare import assert_matches_sql
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        for name in ("customer_order_history", "hourly_request_volume", "daily_order_status", "customer_order_gaps"):
+            assert_matches_sql(getattr(store_reports, name)(spark, sf01), reference_sql(name), sf01)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
