@@ -165,3 +165,31 @@ def test_login_rules_on_made_up_rows(spark):
         7: (None, "Kim", "courier"),
     }
     assert "credential" not in audit_logins(reqs, users).columns
+
+
+def test_deletion_rules_on_made_up_rows(spark):
+    import datetime as dt
+
+    from storelytics.operators.accounts import delete_users
+    from storelytics.schema import ACCOUNT_REQUESTS, USERS
+
+    t = dt.datetime(2026, 1, 1)
+    # Made-up accounts; two share an email ignoring case.
+    users = spark.createDataFrame(
+        [(5, "A@example.com", "x", "A", "A", 1), (3, "a@example.com", "y", "B", "B", 1),
+         (9, "c@example.com", "z", "C", "C", 2)],
+        USERS,
+    )
+    reqs = spark.createDataFrame(
+        [(1, t, "delete", "a@EXAMPLE.com", None, None, None),
+         (2, t, "delete", "a@example.com", None, None, None),
+         (3, t, "delete", "A@example.com", None, None, None),
+         (4, t, "delete", "nobody@example.com", None, None, None),
+         (5, t, "delete", None, None, None, None),
+         (6, t, "login", "c@example.com", "pw", None, None)],
+        ACCOUNT_REQUESTS,
+    )
+    verdicts, remaining = delete_users(reqs, users)
+    got = {r.request_id: r.error for r in verdicts.collect()}
+    assert got == {1: None, 2: None, 3: "Unknown user.", 4: "Unknown user.", 5: "Unknown user."}
+    assert sorted(r.user_id for r in remaining.collect()) == [9]
