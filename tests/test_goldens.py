@@ -146,3 +146,26 @@ def test_order_history_for_one_customer(spark, catalog):
     other = customer_order_history(orders, lines, catalog.products, catalog.product_categories, catalog.categories,
                                    email="b@example.com").first()
     assert (other.status, other.products) == ("", [])
+
+
+def test_raw_csv_files_to_catalog(spark, scratch):
+    import os
+    import tempfile
+    import time
+
+    from storelytics.sources.uploads import read_catalog_files
+
+    folder = tempfile.mkdtemp(dir=scratch)
+    # Made-up upload files: a valid one with a Latin-1 name, then one reusing a name.
+    with open(os.path.join(folder, "a.csv"), "wb") as fh:
+        fh.write("Cuisine|Caf\xe9,Cr\xe8me Jar,2.5\nCuisine,\"Pan, large\",10\n".encode("latin-1"))
+    time.sleep(1.1)
+    with open(os.path.join(folder, "b.csv"), "wb") as fh:
+        fh.write("Other,CRÈME JAR,1\n".encode("latin-1"))
+    lines = read_catalog_files(spark, folder, uploaded_by="owner@example.com")
+    empty = [spark.createDataFrame([], s) for s in (PRODUCTS, CATEGORIES, PRODUCT_CATEGORIES)]
+    result = upload_catalog(lines, *empty)
+    got = {os.path.basename(r.file): (r.error, r.products_added) for r in result.file_verdicts.collect()}
+    assert got == {"a.csv": (None, 2), "b.csv": ("Product CRÈME JAR already exists.", 0)}
+    assert sorted(r.name for r in result.products.collect()) == ["Crème Jar", "Pan, large"]
+    assert sorted(r.name for r in result.categories.collect()) == ["Café", "Cuisine"]
