@@ -95,6 +95,18 @@ def score(docs: DataFrame, network: Network) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(batches, f"doc_id {id_type}, score double")
 
 
+def keep_good(docs: DataFrame, network: Network, least: float = 0.7) -> DataFrame:
+    """The documents that score ``least`` or more, columns unchanged."""
+    at = docs.columns.index("text")
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            texts = (text.as_py() or b"" for text in part.column(at).cast(pa.binary()))
+            yield part.filter(pa.array(score_texts(network, texts) >= least))
+
+    return docs.mapInArrow(batches, docs.schema)
+
+
 def score_texts(network: Network, texts: Iterator[bytes]) -> np.ndarray:
     """Scores of texts of any length, with memory bounded by the longest one."""
     scores, group, held = [np.empty(0)], [], 0
