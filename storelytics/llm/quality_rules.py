@@ -130,12 +130,16 @@ def _measures(docs: DataFrame, host: str) -> DataFrame:
         "word_chars",
         "n_symbols",
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(F.array_min(_joined_hashes(F.col("_words"), 1)), F.col("text_hash")).alias("family"),
-        _window_hashes("_words").alias("_windows"),
+        _joined_hashes("_words", 1).alias("_windows"),
         F.transform(
             "_lines", lambda line: F.struct(_line_hash(line).alias("hash"), word_count(line).alias("words"))
         ).alias("lines"),
     )
+    counted = counted.withColumn("family", F.coalesce(F.array_min("_windows"), F.col("text_hash")))
+    # From hashes of pairs of words to those of pairs of pairs, and again: windows of WINDOW words.
+    # Each step is a column of its own, so that Spark works it out once.
+    for step in (2, 4):
+        counted = counted.withColumn("_windows", _joined_hashes("_windows", step))
     return _with_repeated_words(counted).select(
         F.monotonically_increasing_id().alias("row_id"),
         "doc_id",
@@ -157,16 +161,12 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.btrim(plain, F.lit(" \t\r\f\x0b")), r"[\x20\x09-\x0D]+", " "))
 
 
-def _joined_hashes(hashes: Column, step: int) -> Column:
+def _joined_hashes(hashes: str, step: int) -> Column:
     """From an array a, the hashes of a[i] and a[i + step], as far as both exist."""
-    ahead = F.slice(hashes, F.lit(step + 1), F.greatest(F.size(hashes) - step, F.lit(0)))
-    both = F.zip_with(hashes, ahead, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-    return F.filter(both, lambda h: h.isNotNull())
-
-
-def _window_hashes(words: str) -> Column:
-    """A hash of each run of WINDOW (8) word hashes: of pairs, of pairs of those, and again."""
-    return _joined_hashes(_joined_hashes(_joined_hashes(F.col(words), 1), 2), 4)
+    count = F.greatest(F.size(hashes) - step, F.lit(0))
+    return F.zip_with(
+        F.slice(hashes, F.lit(1), count), F.slice(hashes, F.lit(step + 1), count), lambda a, b: F.xxhash64(a, b)
+    )
 
 
 def _with_repeated_words(df: DataFrame) -> DataFrame:
