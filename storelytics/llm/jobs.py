@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storelytics.llm import (
     byte_bpe,
+    katz,
     mixing,
     quality_network,
     quality_rules,
@@ -133,3 +134,18 @@ def page_captures(spark: SparkSession, root: str) -> DataFrame:
         F.col("response.type").alias("record_type"),
         number(F.try_element_at(headers, F.lit("warc-refers-to")), r"^<urn:capture:(-?\d+)>").alias("refers_to"),
     )
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probability of every document in a model of nine tenths of them."""
+    docs = read_table(spark, root, "documents")
+    model = katz.KatzModel(docs.where(~_held_out(0, 10)), new_run_dir(spark, "document_likelihood"))
+    return model.score(docs).select(
+        "doc_id",
+        _held_out(0, 10).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
