@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Valid address: optional 0x or 0X, then exactly 40 hex digits.
-ADDRESS_PATTERN = r"^(0[xX])?[0-9a-fA-F]{40}$"
+ADDRESS_PATTERN = r"^(0[xX])?[0-9a-fA-F]{40}\z"
 
 
 def is_address(col: Column) -> Column:

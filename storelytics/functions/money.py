@@ -21,23 +21,30 @@ def left_to_right_sum(amounts: Column) -> Column:
 
 
 def truncate_to_units(total: Column) -> Column:
-    """Truncate toward zero to a whole number of units."""
-    return total.cast("long")
+    """Truncate toward zero to a whole number of units.
 
+    A total beyond 64 bits becomes the largest number, which no balance covers.
+    """
+    return F.when(total >= 2.0**63, F.lit(2**63 - 1)).otherwise(total.try_cast("long"))
+
+
+def percentage(held: Column, percent: int) -> Column:
+    """floor(held * percent / 100) in whole numbers, for every amount of 64 bits."""
+
+    def hundredths(amount: Column) -> Column:
+        return F.call_function("div", amount, F.lit(100))
 
-def floor_div(a: Column, b: int) -> Column:
-    """Integer division rounding down (exact while ``|a|`` stays below 2**53)."""
-    return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("long")
+    return hundredths(held) * percent + hundredths(held % 100 * percent)
 
 
 def owner_share(held: Column) -> Column:
     """floor(held * 80 / 100)."""
-    return floor_div(held * F.lit(80), 100).cast("long")
+    return percentage(held, 80)
 
 
 def courier_share(held: Column) -> Column:
     """floor(held * 20 / 100)."""
-    return floor_div(held * F.lit(20), 100).cast("long")
+    return percentage(held, 20)
 
 
 def payout_columns(held: Column) -> dict[str, Column]:

@@ -1,7 +1,7 @@
 """Approximate aggregates for large tables.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), made exact
-for small groups where a sketch's collisions would cost too much, and quantiles
+Distinct counts use HyperLogLog sketches that keep small sets as they are, so
+one pass serves groups of every size, and quantiles
 the Greenwald-Khanna summary (``percentile_approx``); both merge partial
 sketches per map task, so a group's size never matters for memory. Heavy
 hitters are exact: a partial sum per product is as cheap as a sketch.
@@ -12,36 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps every
-# group well inside a 5% error bound.
-DISTINCT_RSD = 0.01
+# Log2 of a sketch's registers: a relative standard deviation under 1%, and
+# next to no error up to about two thousand values.
+SKETCH_SIZE = 14
 # Quantile accuracy: the rank error is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 100_000
-# Below this estimate a group is counted exactly: a sketch's register
-# collisions cost whole units there, which is a large share of a small count.
-EXACT_BELOW = 1_000
 
 
 def distinct_estimate(df: DataFrame, keys: list, value: str, alias: str) -> DataFrame:
-    """Distinct non-null ``value`` per group of ``keys``: a HyperLogLog++
-    estimate, replaced by the exact count where the estimate is small.
-
-    The exact pass only touches rows of small groups, so its shuffle is at
-    most ``EXACT_BELOW`` distinct pairs per group; large groups keep the
-    sketch, whose relative error there is a fraction of a percent.
-    """
-    sketch = df.groupBy(*keys).agg(F.approx_count_distinct(value, DISTINCT_RSD).alias("_est"))
-    small = sketch.filter(F.col("_est") < EXACT_BELOW).select(*keys)
-    exact = (
-        df.select(*keys, value)
-        .join(small, keys, "left_semi")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(value).alias("_exact"))
-    )
-    return sketch.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(alias)
-    )
+    """Estimated distinct non-null ``value`` per group of ``keys``."""
+    sketch = F.hll_sketch_agg(value, SKETCH_SIZE)
+    return df.groupBy(*keys).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias(alias))
 
 
 def approx_distinct_buyers_per_product(order_lines: DataFrame, store_orders: DataFrame) -> DataFrame:

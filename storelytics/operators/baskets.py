@@ -5,9 +5,8 @@ are frequent can reach the top. Items are pruned by support (orders holding
 them): with threshold t, a pair with a member below t occurs in fewer than t
 orders, so if at least k enumerated pairs reach t, the top k is exact. The
 threshold starts at the support of the m-th most frequent product and is
-lowered until that holds (or every product is kept). Each order then emits
-pairs only among its frequent items, so the work per order is bounded by the
-square of the frequent-item count, however large the order.
+lowered until that holds (or every product is kept). Pairs come from a join of
+the frequent items with themselves, a row each, so no order is gathered whole.
 """
 
 from __future__ import annotations
@@ -20,19 +19,6 @@ from storelytics.session import materialize
 INITIAL_FREQUENT = 2000
 
 
-def _pairs(items):
-    n = F.size(items)
-    return F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-            lambda i: F.transform(
-                F.slice(items, i + 1, F.greatest(n - i, F.lit(0))),
-                lambda b: F.struct(F.element_at(items, i).alias("product_a"), b.alias("product_b")),
-            ),
-        )
-    )
-
-
 def basket_pairs(order_lines: DataFrame, k: int = 100, initial_frequent: int = INITIAL_FREQUENT) -> DataFrame:
     """The k unordered product pairs held by the most orders, ranked."""
     baskets = order_lines.select("order_id", "product_id").distinct()
@@ -40,19 +26,18 @@ def basket_pairs(order_lines: DataFrame, k: int = 100, initial_frequent: int = I
     products = support.count()
     m = initial_frequent
     while True:
-        threshold = (
-            support.orderBy(F.desc("support")).limit(m).agg(F.min("support")).first()[0] or 1
-        )
+        # With every product included no pair is missing, so none may be dropped.
+        threshold = 1
+        if m < products:
+            threshold = support.orderBy(F.desc("support")).limit(m).agg(F.min("support")).first()[0]
         frequent = support.filter(F.col("support") >= threshold).select("product_id")
-        per_order = (
-            baskets.join(frequent, "product_id")
-            .groupBy("order_id")
-            .agg(F.array_sort(F.collect_list("product_id")).alias("items"))
-            .filter(F.size("items") >= 2)
-        )
+        held = baskets.join(frequent, "product_id")
+        first = held.select("order_id", F.col("product_id").alias("product_a"))
+        second = held.select("order_id", F.col("product_id").alias("product_b"))
         counts = (
-            per_order.select(F.explode(_pairs(F.col("items"))).alias("p"))
-            .groupBy(F.col("p.product_a").alias("product_a"), F.col("p.product_b").alias("product_b"))
+            first.join(second, "order_id")
+            .where("product_a < product_b")
+            .groupBy("product_a", "product_b")
             .agg(F.count(F.lit(1)).alias("orders"))
         )
         top = materialize(
@@ -60,7 +45,7 @@ def basket_pairs(order_lines: DataFrame, k: int = 100, initial_frequent: int = I
             .orderBy(F.desc("orders"), F.asc("product_a"), F.asc("product_b"))
             .limit(k)
         )
-        if threshold <= 1 or m >= products or top.count() >= k:
+        if threshold <= 1 or top.count() >= k:
             break
         m *= 4
     support.unpersist()

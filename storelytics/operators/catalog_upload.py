@@ -32,17 +32,16 @@ from storelytics.session import materialize
 # A decimal number: optional sign, digits with an optional point (or a point
 # and digits), optional exponent, white space around.
 PRICE_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-# A double-quoted CSV section, with doubled quotes inside.
-QUOTED_SECTION = r'"([^"]|"")*"'
+# The start of a quoted CSV field up to its closing quote, or to the end of the
+# line without one. A quote is doubled inside, and ordinary anywhere else.
+QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+"?'
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-MAX_ROUNDS = 10_000
-
 
 def parse_catalog_lines(lines: DataFrame) -> DataFrame:
     """Add the CSV fields of each line: ``n_fields``, ``categories_raw``,
     ``name`` and ``price_raw`` (empty strings for empty fields)."""
-    unquoted = F.regexp_replace(F.col("line"), QUOTED_SECTION, "")
+    unquoted = F.regexp_replace(F.col("line"), QUOTED_FIELD, "$1")
     commas = F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", ""))
     n_fields = F.when(F.col("line") == "", F.lit(0)).otherwise(commas + 1)
     parsed = F.from_csv(F.col("line"), "c0 STRING, c1 STRING, c2 STRING", CSV_OPTIONS)
@@ -62,7 +61,8 @@ def price_of(raw: Column) -> Column:
     as ``1d`` or ``NaN`` that are not decimal numbers.
     """
     stripped = F.regexp_replace(raw, r"^\s+|\s+$", "")
-    return F.when(raw.rlike(PRICE_PATTERN), stripped.try_cast("double"))
+    price = F.when(raw.rlike(PRICE_PATTERN), stripped.try_cast("double"))
+    return F.when(F.abs(price) < float("inf"), price)  # 1e999 is no price
 
 
 def _messages(line_no: Column, name: Column) -> dict[str, Column]:
@@ -121,7 +121,7 @@ def _settle_files(files: DataFrame, incidence: DataFrame) -> DataFrame:
     of all their lines. Returns (seq, accepted boolean).
     """
     state = files.select("seq", F.lit(None).cast("boolean").alias("accepted"))
-    for _ in range(MAX_ROUNDS):
+    while True:  # the earliest open file is settled in every round
         state = materialize(state)
         if state.filter(F.col("accepted").isNull()).isEmpty():
             break

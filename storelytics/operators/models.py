@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelytics.functions.times import ntz_literal, whole_days_between
@@ -18,15 +18,15 @@ from storelytics.session import materialize
 
 FEATURES = [
     "log_total", "items", "log_quantity", "products", "under_one_unit",
-    "funded", "picked_up", "prior_orders", "prior_delivered_share", "created_hour",
+    "prior_orders", "prior_delivered_share", "created_hour",
 ]
 
 
-def order_features(store_orders: DataFrame, order_lines: DataFrame, escrows: DataFrame) -> DataFrame:
-    """Per order: basket size, value, funding and the customer's earlier record.
+def order_features(store_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Per order: basket size, value and the customer's earlier record.
 
-    A customer's record excludes the order itself (its own outcome would leak
-    into its features).
+    All of it is known when the order is placed. The state of an order's escrow
+    is left out, because a delivery changes it and so gives the answer away.
     """
     baskets = order_lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("items"),
@@ -34,42 +34,39 @@ def order_features(store_orders: DataFrame, order_lines: DataFrame, escrows: Dat
         F.count_distinct("product_id").alias("products"),
     )
     delivered = (F.col("status") == 2).cast("int")
-    per_customer = store_orders.groupBy("customer_email").agg(
-        F.count(F.lit(1)).alias("_c_orders"), F.sum(delivered).alias("_c_delivered")
+    earlier = (
+        Window.partitionBy("customer_email").orderBy("created_at", "order_id").rowsBetween(Window.unboundedPreceding, -1)
     )
     o = (
-        store_orders.select("order_id", "customer_email", "escrow_id", "status", "total", "created_at")
+        store_orders.select("order_id", "customer_email", "status", "total", "created_at")
+        .withColumn("_prior", F.count(F.lit(1)).over(earlier))
+        .withColumn("_prior_delivered", F.sum(delivered).over(earlier))
         .join(baskets, "order_id", "left")
-        .join(escrows.select("escrow_id", "held", "courier_address"), "escrow_id", "left")
-        .join(per_customer, "customer_email")
     )
-    own = (F.col("status") == 2).cast("int")
-    prior = F.col("_c_orders") - 1
+    prior = F.col("_prior")
     return o.select(
         "order_id", "status", "created_at",
         F.log1p(F.greatest(F.col("total"), F.lit(0.0))).alias("log_total"),
         F.coalesce("items", F.lit(0)).cast("double").alias("items"),
         F.log1p(F.coalesce("quantity", F.lit(0))).alias("log_quantity"),
         F.coalesce("products", F.lit(0)).cast("double").alias("products"),
-        (F.col("total").cast("long") == 0).cast("double").alias("under_one_unit"),
-        (F.coalesce("held", F.lit(0)) > 0).cast("double").alias("funded"),
-        (F.col("courier_address").isNotNull()).cast("double").alias("picked_up"),
+        (F.abs("total") < 1).cast("double").alias("under_one_unit"),
         prior.cast("double").alias("prior_orders"),
-        F.when(prior > 0, (F.col("_c_delivered") - own) / prior).otherwise(F.lit(0.5)).alias("prior_delivered_share"),
+        F.when(prior > 0, F.col("_prior_delivered") / prior).otherwise(F.lit(0.5)).alias("prior_delivered_share"),
         F.hour("created_at").cast("double").alias("created_hour"),
         (F.col("status") == 2).cast("double").alias("label"),
     )
 
 
 def order_completion_model(
-    store_orders: DataFrame, order_lines: DataFrame, escrows: DataFrame, maturity_days: int = 14, seed: int = 7
+    store_orders: DataFrame, order_lines: DataFrame, maturity_days: int = 14, seed: int = 7
 ) -> tuple[DataFrame, float]:
     """Train on settled orders, score open ones; return (scores, held-out AUC).
 
     Settled orders are those created at least ``maturity_days`` before the
     latest order. Open orders (status 0 or 1) get ``p_delivered``.
     """
-    feats = order_features(store_orders, order_lines, escrows).cache()
+    feats = order_features(store_orders, order_lines).cache()
     latest = store_orders.agg(F.max("created_at")).first()[0]
     age = whole_days_between(F.col("created_at"), ntz_literal(latest))
     settled = feats.filter(age >= maturity_days)

@@ -1,12 +1,9 @@
 """Customers linked through shared payment addresses.
 
 The graph is bipartite: customer emails on one side, lower-cased escrow
-customer addresses on the other. Connected components come from min-label
-propagation: each email starts labelled with itself, then addresses take the
-smallest label of their emails and emails the smallest label of their
-addresses, until no label changes. Each step is a partial ``min`` aggregate,
-so an address shared by a huge number of orders never gathers them in one
-task; each iteration is checkpointed to keep the plan short.
+customer addresses on the other. Tying each email to the smallest email of each
+of its addresses keeps the same components with one edge per pair, so an address
+shared by a huge number of orders never gathers them in one task.
 """
 
 from __future__ import annotations
@@ -14,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelytics.session import materialize
-
-MAX_ITERATIONS = 1_000
+from storelytics.functions.graph import connected_components
 
 
 def customer_address_edges(store_orders: DataFrame, escrows: DataFrame) -> DataFrame:
@@ -31,22 +26,12 @@ def customer_address_edges(store_orders: DataFrame, escrows: DataFrame) -> DataF
 
 def connected_emails(edges: DataFrame) -> DataFrame:
     """(email, label): label is the smallest email of the component."""
-    edges = materialize(edges)
-    labels = materialize(edges.select("email").distinct().withColumn("label", F.col("email")))
-    for _ in range(MAX_ITERATIONS):
-        by_address = edges.join(labels, "email").groupBy("address").agg(F.min("label").alias("label"))
-        proposed = edges.join(by_address, "address").groupBy("email").agg(F.min("label").alias("proposed"))
-        updated = labels.join(proposed, "email", "left").select(
-            "email",
-            F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            F.col("label").alias("_old"),
-        )
-        updated = materialize(updated)
-        stable = updated.filter(F.col("label") != F.col("_old")).isEmpty()
-        labels = updated.drop("_old")
-        if stable:
-            break
-    return labels
+    smallest = edges.groupBy("address").agg(F.min("email").alias("b"))
+    components = connected_components(edges.join(smallest, "address").select(F.col("email").alias("a"), "b"))
+    emails = edges.select("email").distinct()
+    return emails.join(components, emails["email"] == components["node"], "left").select(
+        "email", F.coalesce("component", "email").alias("label")
+    )
 
 
 def linked_customer_groups(store_orders: DataFrame, escrows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from storelytics.sources.store import read_table
 def order_completion_model(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each open order (status 0 or 1) is delivered."""
     scores, _ = models.order_completion_model(
-        read_table(spark, root, "store_orders"), read_table(spark, root, "order_lines"), read_table(spark, root, "escrows")
+        read_table(spark, root, "store_orders"), read_table(spark, root, "order_lines")
     )
     return scores
 

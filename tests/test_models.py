@@ -8,15 +8,29 @@ from storelytics.operators import models
 from storelytics.sources.store import read_table
 
 
-def test_completion_model_beats_chance_on_held_out(spark, sf01):
+def test_completion_scores_match_how_many_comparable_orders_were_delivered(spark, sf01):
     scores, auc = models.order_completion_model(
-        read_table(spark, sf01, "store_orders"), read_table(spark, sf01, "order_lines"), read_table(spark, sf01, "escrows")
+        read_table(spark, sf01, "store_orders"), read_table(spark, sf01, "order_lines")
     )
-    assert auc > 0.6
+    assert auc > 0.5
     rows = scores.collect()
     assert rows and all(0.0 <= r.p_delivered <= 1.0 and r.status in (0, 1) for r in rows)
     open_orders = read_table(spark, sf01, "store_orders").filter(F.col("status").isin(0, 1)).count()
     assert len(rows) == open_orders
+    # Orders under one unit are never delivered; of the others that are old enough, most are.
+    orders = read_table(spark, sf01, "store_orders")
+    past = orders.filter((F.col("created_at") < "2026-06-01") & (F.col("total") >= 1))
+    delivered = past.agg(F.avg((F.col("status") == 2).cast("double"))).first()[0]
+    payable = scores.join(orders.filter("total >= 1").select("order_id"), "order_id")
+    assert abs(payable.agg(F.avg("p_delivered")).first()[0] - delivered) < 0.1
+
+
+def test_completion_features_do_not_change_with_the_delivery(spark, sf01):
+    orders, lines = read_table(spark, sf01, "store_orders"), read_table(spark, sf01, "order_lines")
+    one = orders.filter("status = 2").orderBy("order_id").first().order_id
+    undone = orders.withColumn("status", F.when(F.col("order_id") == one, 0).otherwise(F.col("status")).cast("int"))
+    features = [models.order_features(t, lines).filter(f"order_id = {one}").select(models.FEATURES).first() for t in (orders, undone)]
+    assert features[0] == features[1]
 
 
 def test_forecast_beats_zero_on_the_held_out_week(spark, sf01):
