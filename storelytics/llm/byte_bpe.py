@@ -30,10 +30,11 @@ SPLIT = (
 )
 #: The words known to every task are the most frequent ones of about so many documents.
 SAMPLE_DOCUMENTS = 20_000
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 
-#: Merges lie in one of two slots of a table, each entry as first << 32 | second << 16 | merged.
-SLOTS = 524_287
+#: Merges lie in one of two slots of a table, each as first << 32 | second << 16 | merged. The
+#: slots are the remainders of SPREAD * (first << 16 | second) by these primes.
+SLOTS, SPREAD = (524_269, 499_979), 40_503
 NO_MERGE = 1 << 20
 
 
@@ -63,9 +64,13 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
             layouts, rare = [], []
             for text in part.column(1).to_pylist():
                 new: dict[str, int] = {}
-                # A known word stands for its ids; the k-th new one for -k.
-                layout = [ids_of.get(w) or -new.setdefault(w, len(new) + 1) for w in words_of(text)]
-                layouts.append(_pack(layout))
+                layout = []
+                for word in words_of(text):
+                    ids = ids_of.get(word)
+                    if ids is None:  # the k-th new word stands as -k
+                        ids = np.int32(-new.setdefault(word, len(new) + 1)).tobytes()
+                    layout.append(ids)
+                layouts.append(b"".join(layout))
                 rare.append([w.encode() for w in new])
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(layouts, pa.binary()), pa.array(rare, pa.list_(pa.binary()))],
@@ -99,28 +104,24 @@ def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
 def merge_table(tokens: list[bytes]) -> np.ndarray:
     """All pairs of tokens that merge to a token, each in one of its two slots."""
     rank = {token: i for i, token in enumerate(tokens)}
-    table = np.zeros(SLOTS, np.int64)
+    table = np.zeros(SLOTS[0], np.int64)
     for token, merged in rank.items():
         for cut in range(1, len(token)):
             a, b = rank.get(token[:cut]), rank.get(token[cut:])
             if a is None or b is None:
                 continue
-            entry, at = a << 32 | b << 16 | merged, _slots(a, b)[0]
+            entry, at = a << 32 | b << 16 | merged, (a << 16 | b) * SPREAD % SLOTS[0]
             for _ in range(500):  # whoever is in the way moves to its other slot
                 entry, table[at] = int(table[at]), entry
                 if not entry:
                     break
-                first, second = _slots(entry >> 32, entry >> 16 & 0xFFFF)
+                first, second = (int(entry >> 16) * SPREAD % slots for slots in SLOTS)
                 at = second if at == first else first
             else:
                 raise ValueError("the merges don't fit into the table")
     return table
 
 
-def _slots(a, b):
-    return (a * 40_503 + b * 7_919) % SLOTS, (a * 12_289 + b * 65_537) % SLOTS
-
-
 def merge_words(words: Column, tokens: list[bytes], merges: np.ndarray) -> Column:
     """The ids of each word of an array of binaries, as an array of arrays."""
     rank = {token: i for i, token in enumerate(tokens)}
@@ -136,20 +137,26 @@ def merge_words(words: Column, tokens: list[bytes], merges: np.ndarray) -> Colum
 def _merge(word: Column, table: Column) -> Column:
     none = F.lit(NO_MERGE)
 
+    def named(value: Column, use) -> Column:
+        """``use(value)``, with the value worked out once."""
+        return F.transform(F.array(value), use)[0]
+
     def merged(a: Column, b: Column) -> Column:
-        key = a.cast("long") * 65_536 + b
-        first, second = (F.get(table["merges"], slot.cast("int")) for slot in _slots(a.cast("long"), b.cast("long")))
-        return (
-            F.when(F.shiftright(first, 16) == key, first.bitwiseAND(F.lit(0xFFFF)))
-            .when(F.shiftright(second, 16) == key, second.bitwiseAND(F.lit(0xFFFF)))
-            .otherwise(none)
-            .cast("int")
-        )
+        def find(key: Column) -> Column:
+            first, second = (F.get(table["merges"], (key * SPREAD % slots).cast("int")) for slots in SLOTS)
+            return (
+                F.when(F.shiftright(first, 16) == key, first.bitwiseAND(F.lit(0xFFFF)))
+                .when(F.shiftright(second, 16) == key, second.bitwiseAND(F.lit(0xFFFF)))
+                .otherwise(none)
+                .cast("int")
+            )
+
+        return named(a.cast("long") * 65_536 + b, find)
 
     def step(state: Column, _: Column) -> Column:
         ids, ranks = state["ids"], state["ranks"]
         return F.when(state["best"] == none, state).otherwise(
-            F.transform(F.array(F.array_position(ranks, state["best"]).cast("int")), lambda at: replaced(ids, ranks, state["best"], at))[0]
+            named(F.array_position(ranks, state["best"]).cast("int"), lambda at: replaced(ids, ranks, state["best"], at))
         )
 
     def replaced(ids: Column, ranks: Column, best: Column, at: Column) -> Column:
@@ -162,27 +169,28 @@ def _merge(word: Column, table: Column) -> Column:
             after.isNotNull(), F.concat(F.array(merged(best, after)), F.slice(ranks, at + 2, F.size(ranks)))
         ).otherwise(F.slice(ranks, F.lit(1), F.lit(0)))
         new_ids = F.concat(F.slice(ids, F.lit(1), at - 1), F.array(best), F.slice(ids, at + 2, F.size(ids)))
-        return F.transform(F.array(F.concat(left, right)), lambda r: state_of(new_ids, r))[0]
+        return named(F.concat(left, right), lambda new_ranks: state_of(new_ids, new_ranks))
 
     def state_of(ids: Column, ranks: Column) -> Column:
         return F.struct(ids.alias("ids"), ranks.alias("ranks"), F.coalesce(F.array_min(ranks), none).alias("best"))
 
     octets = F.split(F.decode(word, "ISO-8859-1"), "")
     start = F.transform(octets, lambda c: F.get(table["bytes"], F.ascii(c)))
-    pairs = lambda ids: F.zip_with(
-        F.slice(ids, F.lit(1), F.size(ids) - 1), F.slice(ids, F.lit(2), F.size(ids)), merged
-    )
-    return F.transform(
-        F.array(start), lambda ids: F.aggregate(ids, state_of(ids, pairs(ids)), step, lambda state: state["ids"])
-    )[0]
+
+    def fold(ids: Column) -> Column:
+        pairs = F.zip_with(F.slice(ids, F.lit(1), F.size(ids) - 1), F.slice(ids, F.lit(2), F.size(ids)), merged)
+        first = named(pairs, lambda ranks: state_of(ids, ranks))
+        return F.aggregate(ids, first, step, lambda state: state["ids"])
+
+    return named(start, fold)
 
 
-def _known_words(texts: DataFrame, tokens: list[bytes], merges: np.ndarray) -> dict[str, tuple[int, ...]]:
+def _known_words(texts: DataFrame, tokens: list[bytes], merges: np.ndarray) -> dict[str, bytes]:
     """Ids of the tokens that are words themselves, and of words frequent in a sample."""
     known = {}
     for i, token in enumerate(tokens):
         try:
-            known[token.decode()] = (i,)
+            known[token.decode()] = np.int32(i).tobytes()
         except UnicodeDecodeError:  # part of a character, so never a word
             continue
     vocabulary = frozenset(known)
@@ -211,19 +219,12 @@ def _known_words(texts: DataFrame, tokens: list[bytes], merges: np.ndarray) -> d
         .select("word", merge_words(F.array(F.encode("word", "UTF-8")), tokens, merges)[0].alias("ids"))
     )
     rows = frequent.toArrow()
-    known.update(zip(rows.column("word").to_pylist(), map(tuple, rows.column("ids").to_pylist())))
+    known.update(zip(rows.column("word").to_pylist(), (np.array(ids, np.int32).tobytes() for ids in rows.column("ids").to_pylist())))
     return known
 
 
-def _pack(layout: list) -> bytes:
-    """Token ids, and negative numbers where a new word stands, as 32-bit integers."""
-    flat: list[int] = []
-    for item in layout:
-        flat.extend(item) if type(item) is tuple else flat.append(item)
-    return np.array(flat, np.int32).tobytes()
-
-
 def _unpack(layout: bytes, merged: list[list[int]]) -> np.ndarray:
+    """The layout's ids, with the ids of new words in their places."""
     flat = np.frombuffer(layout, np.int32)
     if not merged:
         return flat

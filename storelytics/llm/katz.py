@@ -323,7 +323,7 @@ def _packed_pairs(texts: DataFrame, frequent, parts: int, by_text: bool) -> Data
             before[np.append(0, np.nonzero(np.diff(owner))[0] + 1)] = START
             second, first = _code(shared.value, tokens), _code(shared.value, before)
             part = np.where(second < TOP, _mix(first, second), _spread(second)) % np.uint64(parts)
-            order = np.lexsort((owner, _mix(first, second), part) if by_text else (_mix(first, second), part))
+            order = np.lexsort((owner, first, second, part) if by_text else (first, second, part))  # packs well
             first, second, part, owner = first[order], second[order], part[order], owner[order]
             new = (np.diff(first) != 0) | (np.diff(second) != 0)
             if by_text:
@@ -359,7 +359,8 @@ def _merge_pairs(frame: pd.DataFrame) -> pd.DataFrame:
     """One row with all pairs of a part, and how many have each small count."""
     first, second, n = (np.concatenate(x) for x in zip(*map(_unpack_pairs, frame.itertuples())))
     keys, at, where = np.unique(_mix(first, second), return_index=True, return_inverse=True)
-    n = np.bincount(where, n).astype(np.int64)
+    order = np.lexsort((first[at], second[at]))
+    n, at = np.bincount(where, n).astype(np.int64)[order], at[order]
     counts = np.bincount(np.minimum(n, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
     return pd.DataFrame(
         {
