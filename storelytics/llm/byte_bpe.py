@@ -22,6 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 #: Splits a text into words that are encoded separately. White space is Unicode's.
 SPLIT = (
@@ -60,7 +61,7 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
 
     def split(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words_of, ids_of = regex.compile(SPLIT).findall, known.value
-        for part in parts:
+        for part in _slices(parts):
             layouts, rare = [], []
             for text in part.column(1).to_pylist():
                 new: dict[str, int] = {}
@@ -78,7 +79,7 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
             )
 
     def join(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in _slices(parts):
             ids = [_unpack(layout, new) for layout, new in zip(part.column(1).to_pylist(), part.column(2).to_pylist())]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             values = pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32))
@@ -94,11 +95,22 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
 def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
     """Add ``decoded`` to rows with ``ids``: the tokens' bytes, one after the other."""
 
-    @F.pandas_udf("binary")
-    def joined(ids):
-        return ids.map(lambda row: b"".join([tokens[i] for i in row.tolist()]))
+    at = encoded.columns.index("ids")
 
-    return encoded.withColumn("decoded", joined("ids"))
+    def join(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(parts):
+            decoded = [b"".join([tokens[i] for i in ids.values.to_numpy()]) for ids in part.column(at)]
+            columns = [*part.columns, pa.array(decoded, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "decoded"])
+
+    return encoded.mapInArrow(join, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
+
+
+def _slices(parts: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, since lists of words take many times the room of a text."""
+    for part in parts:
+        for at in range(0, part.num_rows, rows):
+            yield part.slice(at, rows)
 
 
 def merge_table(tokens: list[bytes]) -> np.ndarray:
@@ -197,7 +209,7 @@ def _known_words(texts: DataFrame, tokens: list[bytes], merges: np.ndarray) -> d
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words_of = regex.compile(SPLIT).findall
-        for part in parts:
+        for part in _slices(parts):
             counts = Counter()
             for text in part.column(0).to_pylist():
                 counts.update(words_of(text))
@@ -216,6 +228,7 @@ def _known_words(texts: DataFrame, tokens: list[bytes], merges: np.ndarray) -> d
         .where("n > 1 and length(word) <= 64")
         .orderBy(F.desc("n"), "word")
         .limit(KNOWN_WORDS)
+        .repartition("word")
         .select("word", merge_words(F.array(F.encode("word", "UTF-8")), tokens, merges)[0].alias("ids"))
     )
     rows = frequent.toArrow()
