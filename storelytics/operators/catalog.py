@@ -9,9 +9,11 @@ from storelytics.operators.product_reports import category_names_by_product
 
 
 def product_catalog(products: DataFrame, product_categories: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each linked product with all its category names in link order."""
+    """Every product with all its category names in link order; none give an empty array."""
     cats = category_names_by_product(product_categories, categories)
-    return products.select("product_id", "name", "price").join(cats, "product_id")
+    return products.select("product_id", "name", "price").join(cats, "product_id", "left").withColumn(
+        "categories", F.coalesce("categories", F.array().cast("array<string>"))
+    )
 
 
 def like_pattern(term: str) -> str:

@@ -159,10 +159,11 @@ def _file_table(checked: DataFrame) -> DataFrame:
 def judge_files(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """File verdicts in upload order, and the (seq, name_key) of accepted files'
     first accepted holder per name."""
+    checked = materialize(checked)  # every round below reads it
     files = _file_table(checked)
     lines = checked.join(files.select("file", "seq"), "file")
     clean = files.filter(~F.col("_bad")).select("seq")
-    incidence = lines.join(clean, "seq").select("seq", "name_key").distinct()
+    incidence = materialize(lines.join(clean, "seq").select("seq", "name_key").distinct())
     settled = _settle_files(clean, incidence)
     accepted = settled.filter(F.col("accepted")).select("seq")
     first_holder = (

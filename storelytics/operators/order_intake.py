@@ -173,13 +173,17 @@ def current_owner_address(store_orders: DataFrame, escrows: DataFrame) -> str |
 
 
 def take_orders(
-    requests: DataFrame, products: DataFrame, store_orders: DataFrame, order_lines: DataFrame, escrows: DataFrame
+    requests: DataFrame, products: DataFrame, store_orders: DataFrame, order_lines: DataFrame, escrows: DataFrame,
+    owner_address: str | None = None,
 ) -> IntakeResult:
-    """Judge, price and place order requests (one row per request id)."""
+    """Judge, price and place order requests (one row per request id).
+
+    New escrows belong to ``owner_address``, or else to the owner of the newest order.
+    """
     verdicts = materialize(judge_order_requests(requests, products))
     return place_orders(
         verdicts,
-        current_owner_address(store_orders, escrows),
+        owner_address or current_owner_address(store_orders, escrows),
         max_id(store_orders, "order_id"),
         max_id(order_lines, "item_id"),
     )

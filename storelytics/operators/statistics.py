@@ -8,9 +8,10 @@ meets the catalog tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelytics.functions.ids import with_sequential_ids
 from storelytics.functions.money import left_to_right_sum, truncate_to_units
 from storelytics.schema import STATUS_DELIVERED
 
@@ -53,8 +54,7 @@ def category_statistics(
     """Every category ranked by delivered quantity.
 
     A product counts in full in each linked category, twice if linked twice.
-    Ties break by name (binary order), then category id. The ranking window
-    has one row per category, a small table.
+    Ties break by name (binary order), then category id.
     """
     delivered = store_orders.filter(F.col("status") == F.lit(STATUS_DELIVERED)).select("order_id")
     sold_by_product = (
@@ -71,10 +71,8 @@ def category_statistics(
     )
     ranked = categories.select("category_id", "name").join(sold_by_category, "category_id", "left")
     ranked = ranked.withColumn("sold", F.coalesce(F.col("sold"), F.lit(0)).cast("long"))
-    order = Window.orderBy(F.desc("sold"), F.asc("name"), F.asc("category_id"))
-    return ranked.select(
-        F.row_number().over(order).cast("int").alias("rank"), "category_id", "name", "sold"
-    )
+    ranked = with_sequential_ids(ranked, [F.desc("sold"), F.asc("name"), F.asc("category_id")], "rank", 0)
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "category_id", "name", "sold")
 
 
 def order_totals(priced_lines: DataFrame, item_order: list[str]) -> DataFrame:

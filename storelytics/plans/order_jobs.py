@@ -7,25 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from storelytics.operators.order_intake import take_orders
 from storelytics.session import new_run_dir
 from storelytics.sources.requests import distinct_requests, read_log
-from storelytics.sources.store import read_table, write_tables
+from storelytics.sources.store import read_store, write_tables
 
 
-def run_order_intake(spark: SparkSession, root: str, out: str | None = None) -> str:
-    """Place accepted requests; write verdicts and the grown order tables."""
-    orders = read_table(spark, root, "store_orders")
-    lines = read_table(spark, root, "order_lines")
-    escrows = read_table(spark, root, "escrows")
+def run_order_intake(
+    spark: SparkSession, root: str, out: str | None = None, owner_address: str | None = None
+) -> str:
+    """Place accepted requests; write the verdicts and the whole new store snapshot.
+
+    New escrows are bound to ``owner_address``, by default the owner of the
+    newest order. A store without orders has none, so name its owner.
+    """
+    store = read_store(spark, root)
     result = take_orders(
         distinct_requests(read_log(spark, root, "order_requests")),
-        read_table(spark, root, "products"), orders, lines, escrows,
+        store.products, store.store_orders, store.order_lines, store.escrows, owner_address,
     )
     path = out or new_run_dir(spark, "order_intake")
     write_tables(
-        {
+        store.tables()
+        | {
             "verdicts": result.verdicts.drop("lines"),
-            "store_orders": orders.unionByName(result.new_orders),
-            "order_lines": lines.unionByName(result.new_lines),
-            "escrows": escrows.unionByName(result.new_escrows),
+            "store_orders": store.store_orders.unionByName(result.new_orders),
+            "order_lines": store.order_lines.unionByName(result.new_lines),
+            "escrows": store.escrows.unionByName(result.new_escrows),
         },
         path,
     )

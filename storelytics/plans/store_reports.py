@@ -139,6 +139,11 @@ def order_line_facts(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.parquet(path).select(*facts.columns)
 
 
+def product_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every product with its price and all its categories, also those without one."""
+    return catalog.product_catalog(*_t(spark, root, "products", "product_categories", "categories"))
+
+
 def catalog_search(spark: SparkSession, root: str, name: str = "", category: str = "") -> DataFrame:
     """Products matching both search terms, each with all its categories."""
     return catalog.search_products(*_t(spark, root, "products", "product_categories", "categories"), name, category)

@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 MARKER = "_VERSION_COMPLETE"
 
@@ -54,6 +55,12 @@ def completed_versions(spark: SparkSession, folder: str) -> list[int]:
     return sorted(out)
 
 
+def read_sink(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """What a stream wrote to ``path`` so far; no rows if nothing has arrived yet."""
+    fs, p = _fs(spark, path)
+    return spark.read.schema(schema).parquet(path) if fs.exists(p) else spark.createDataFrame([], schema)
+
+
 def version_path(folder: str, batch_id: int) -> str:
     return f"{folder.rstrip('/')}/v={batch_id}"
 

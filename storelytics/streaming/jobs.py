@@ -23,7 +23,7 @@ from storelytics.session import materialize, new_run_dir
 from storelytics.sources.requests import read_log_stream
 from storelytics.sources.store import read_table
 from storelytics.streaming import common
-from storelytics.streaming.account_stream import account_verdict_stream, users_after
+from storelytics.streaming.account_stream import OUTPUT_SCHEMA, account_verdict_stream, users_after
 from storelytics.streaming.lifecycle_stream import stream_order_events
 
 VERDICT_COLUMNS = ["request_id", "kind", "order_id", "error", "status_after", "held_after"]
@@ -38,7 +38,7 @@ def order_lifecycle_stream(
     verdicts = stream_order_events(spark, source or root, root, max_files_per_trigger)
     writer = verdicts.writeStream.format("parquet").option("path", f"{out}/verdicts").outputMode("append")
     common.run_until_caught_up(writer, f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/verdicts").select(*VERDICT_COLUMNS)
+    return common.read_sink(spark, f"{out}/verdicts", verdicts.schema).select(*VERDICT_COLUMNS)
 
 
 def settlements_of(verdicts: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def access_audit_stream(
     verdicts = audit_access(log.dropDuplicates(["request_id"])).select("request_id", "endpoint", "identity", "error")
     writer = verdicts.writeStream.format("parquet").option("path", f"{out}/verdicts").outputMode("append")
     common.run_until_caught_up(writer, f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/verdicts")
+    return common.read_sink(spark, f"{out}/verdicts", verdicts.schema)
 
 
 def request_rate_windows(
@@ -174,7 +174,9 @@ def request_rate_windows(
         common.write_version(batch, folder, batch_id)
 
     common.run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(emit), f"{out}/checkpoint")
-    return common.read_latest(spark, folder).select(
+    written = common.completed_versions(spark, folder)
+    latest = common.read_version(spark, folder, written[-1]) if written else spark.createDataFrame([], counts.schema)
+    return latest.select(
         "log", F.col("window_start").cast("timestamp_ntz").alias("window_start"), "kind", "requests"
     )
 
@@ -244,12 +246,12 @@ def account_requests_stream(
     verdicts = account_verdict_stream(requests, users, max_id(users, "user_id"))
     writer = verdicts.writeStream.format("parquet").option("path", f"{out}/verdicts").outputMode("append")
     common.run_until_caught_up(writer, f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/verdicts").select("request_id", "kind", "email", "error")
+    return common.read_sink(spark, f"{out}/verdicts", verdicts.schema).select("request_id", "kind", "email", "error")
 
 
 def users_after_stream(spark: SparkSession, root: str, out: str) -> DataFrame:
     """The user table as left by an account stream that wrote to ``out``."""
-    return users_after(read_table(spark, root, "users"), spark.read.parquet(f"{out}/verdicts"))
+    return users_after(read_table(spark, root, "users"), common.read_sink(spark, f"{out}/verdicts", OUTPUT_SCHEMA))
 
 
 def catalog_upload_stream(

@@ -24,8 +24,9 @@ def test_snapshot_round_trip(spark, sf001, scratch):
 
 
 def test_text_report_keeps_odd_names(spark, scratch):
-    # Made-up names with spaces, commas, quotes and trailing blanks.
+    # Made-up names with spaces, commas, quotes, trailing blanks, line breaks and backslashes.
     rows = [("a b", 1, 2), ("c, d", 3, 4), ('q"x', 5, 6), ("", 7, 8), (" pad ", 9, 0), ("Café", 1, 1)]
+    rows += [("two\nlines", 1, 1), ("\r\n", 2, 2), ("a\\nb\\", 3, 3), ("\\\n", 4, 4)]
     df = spark.createDataFrame(rows, PRODUCT_REPORT_SCHEMA)
     for fmt in ("text", "json"):
         path = os.path.join(tempfile.mkdtemp(dir=scratch), "r")
