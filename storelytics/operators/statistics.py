@@ -45,16 +45,15 @@ def product_statistics(products: DataFrame, order_lines: DataFrame, store_orders
     )
 
 
-def category_statistics(
+def category_quantities(
     categories: DataFrame,
     product_categories: DataFrame,
     order_lines: DataFrame,
     store_orders: DataFrame,
 ) -> DataFrame:
-    """Every category ranked by delivered quantity.
+    """The delivered quantity of every category, 0 included.
 
     A product counts in full in each linked category, twice if linked twice.
-    Ties break by name (binary order), then category id.
     """
     delivered = store_orders.filter(F.col("status") == F.lit(STATUS_DELIVERED)).select("order_id")
     sold_by_product = (
@@ -69,9 +68,22 @@ def category_statistics(
         .groupBy("category_id")
         .agg(F.sum("sold").alias("sold"))
     )
-    ranked = categories.select("category_id", "name").join(sold_by_category, "category_id", "left")
-    ranked = ranked.withColumn("sold", F.coalesce(F.col("sold"), F.lit(0)).cast("long"))
-    ranked = with_sequential_ids(ranked, [F.desc("sold"), F.asc("name"), F.asc("category_id")], "rank", 0)
+    sold = F.coalesce(F.col("sold"), F.lit(0)).cast("long")
+    return categories.select("category_id", "name").join(sold_by_category, "category_id", "left").withColumn("sold", sold)
+
+
+def category_statistics(
+    categories: DataFrame,
+    product_categories: DataFrame,
+    order_lines: DataFrame,
+    store_orders: DataFrame,
+) -> DataFrame:
+    """Every category ranked by delivered quantity.
+
+    Ties break by name (binary order), then category id.
+    """
+    quantities = category_quantities(categories, product_categories, order_lines, store_orders)
+    ranked = with_sequential_ids(quantities, [F.desc("sold"), F.asc("name"), F.asc("category_id")], "rank", 0)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "category_id", "name", "sold")
 
 

@@ -6,7 +6,7 @@ import contextlib
 import io
 
 from storelytics.operators.lifecycle import replay_thresholds
-from storelytics.operators.statistics import category_statistics, product_statistics
+from storelytics.operators.statistics import category_quantities, product_statistics
 from storelytics.plans import store_reports
 from storelytics.sources.store import read_store
 
@@ -28,7 +28,7 @@ def test_statistics_aggregate_partially_before_shuffles(spark, sf01):
     store = read_store(spark, sf01)
     products = plan_text(product_statistics(store.products, store.order_lines, store.store_orders))
     categories = plan_text(
-        category_statistics(store.categories, store.product_categories, store.order_lines, store.store_orders)
+        category_quantities(store.categories, store.product_categories, store.order_lines, store.store_orders)
     )
     for text in (products, categories):
         assert "partial_sum" in text
