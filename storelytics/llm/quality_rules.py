@@ -6,10 +6,9 @@ where their count exceeds the limit, and documents that consist mostly of such
 lines are rejected.
 
 Copies of one document are a matter for de-duplication, not for this filter:
-without care, a page copied fifty times would lose every line. So each document
-carries the smallest hash of its word pairs, which copies and near copies mostly
-share. Documents count as different only if it differs, and a line is
-boilerplate only if a fair share of its documents are different.
+without care, a page copied fifty times would lose every line. So documents of
+one host with the same words in the same lines count once. Documents that differ
+in any word are different, however much they share.
 """
 
 from __future__ import annotations
@@ -27,8 +26,6 @@ MAX_REPEATED_SHARE = 0.3
 WINDOW = 8
 #: A line in more different documents of one host than this is removed.
 MAX_LINE_DOCUMENTS = 30
-#: Where fewer of a line's documents than this share are different, they are copies.
-MIN_DIFFERENT_SHARE = 0.25
 #: A document that keeps less than this share of its words is rejected.
 MIN_KEPT_SHARE = 0.3
 
@@ -52,14 +49,12 @@ def judge_documents(
     lines = measured.select("row_id", "host", F.explode("lines").alias("line")).select(
         "row_id", "host", "line.hash", "line.words"
     )
+    different = measured.select("host", "words_hash", F.array_distinct("lines.hash").alias("hashes")).distinct()
     frequent = (
-        measured.select("host", "family", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-        .groupBy("host", "hash", "family")
-        .agg(F.count(F.lit(1)).alias("documents"))
+        different.select("host", F.explode("hashes").alias("hash"))
         .groupBy("host", "hash")
-        .agg(F.count(F.lit(1)).alias("different"), F.sum("documents").alias("documents"))
-        .where(F.col("different") > max_line_documents)
-        .where(F.col("different") >= F.col("documents") * MIN_DIFFERENT_SHARE)
+        .agg(F.count(F.lit(1)).alias("documents"))
+        .where(F.col("documents") > max_line_documents)
         .select(F.col("host").alias("_host"), F.col("hash").alias("_hash"))
     )
     removed = (
@@ -126,6 +121,7 @@ def _measures(docs: DataFrame, host: str) -> DataFrame:
         "doc_id",
         "host",
         "text_hash",
+        F.xxhash64("_words").alias("words_hash"),
         F.size("_words").cast("long").alias("n_words"),
         "word_chars",
         "n_symbols",
@@ -135,7 +131,6 @@ def _measures(docs: DataFrame, host: str) -> DataFrame:
             "_lines", lambda line: F.struct(_line_hash(line).alias("hash"), word_count(line).alias("words"))
         ).alias("lines"),
     )
-    counted = counted.withColumn("family", F.coalesce(F.array_min("_windows"), F.col("text_hash")))
     # From hashes of pairs of words to those of pairs of pairs, and again: windows of WINDOW words.
     # Each step is a column of its own, so that Spark works it out once.
     for step in (2, 4):
@@ -145,12 +140,12 @@ def _measures(docs: DataFrame, host: str) -> DataFrame:
         "doc_id",
         "host",
         "text_hash",
+        "words_hash",
         "n_words",
         "word_chars",
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
-        "family",
         "lines",
     )
 

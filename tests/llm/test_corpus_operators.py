@@ -140,6 +140,16 @@ def test_lines_of_many_documents_go_and_copies_stay(spark):
     assert kept == {i: own(i, 40) for i in range(40)} | {200 + i: own(7_777, 60) for i in range(60)}
 
 
+def test_pages_of_mostly_shared_lines_are_rejected(spark):
+    letters = str.maketrans("0123456789", "qrstuvwxyz")  # digits make no difference between lines
+    shared = "\n".join(" ".join(f"menu{line}x{k}" for k in range(30)) for line in range(3)).translate(letters)
+    made = [(i, f"{shared}\n" + " ".join(f"{i}x{k}" for k in range(10)).translate(letters), "a") for i in range(40)]
+    # Many copies of one of the pages do not hide that the others differ.
+    made += [(100 + i, made[0][1], "a") for i in range(200)]
+    got = quality_rules.judge_documents(spark.createDataFrame(made, "doc_id long, text string, source string")).collect()
+    assert {(r.removed_words, r.kept) for r in got} == {(90, False)} and len(got) == len(made)
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, docs, empty):
     made = spark.range(3_000).select(
         F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 9).cast("int")).alias("text"),
