@@ -49,13 +49,21 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_distance: int =
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Of each group of near duplicates the document with the smallest doc_id; columns unchanged.
 
-    Where several rows have that doc_id, one of them stays.
+    A null doc_id comes last. Where several texts of a group have that doc_id, the
+    one with the smallest hash stays. Groups are kept apart even if their documents
+    share a doc_id or have none.
     """
-    firsts = near_duplicate_groups(docs, **options).where("doc_id <=> component_id")
-    kept = materialize(firsts.groupBy(F.col("doc_id").alias("_first_doc")).agg(F.count("*").alias("_rows")))
-    stay = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_first_doc"]), "left_semi")
-    # Only repeated ids need the whole rows grouped.
-    return stay.dropDuplicates(["doc_id"]) if kept.where("_rows > 1").take(1) else stay
+    # The id alone may stand for several texts; with the text's hash it stands for one.
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), **options)
+    firsts = groups.where("doc_id = component_id").select(
+        F.col("doc_id.doc_id").alias("_first_doc"), F.col("doc_id.text_hash").alias("_first_text")
+    )
+    kept = materialize(firsts.groupBy("_first_doc", "_first_text").agg(F.count("*").alias("_rows")))
+    same = docs["doc_id"].eqNullSafe(kept["_first_doc"]) & (F.xxhash64(docs["text"]) == kept["_first_text"])
+    stay = docs.join(kept, same, "left_semi")
+    # Only repeated documents need the whole rows grouped.
+    return stay.dropDuplicates(["doc_id", "text"]) if kept.where("_rows > 1").take(1) else stay
 
 
 def links(prints: DataFrame, max_distance: int, segments: int) -> DataFrame:

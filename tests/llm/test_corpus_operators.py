@@ -106,6 +106,17 @@ def test_near_duplicate_groups_equal_brute_force(docs, empty, rows):
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
+def test_documents_that_share_an_id_or_have_none_stay_apart(spark):
+    def text(i):
+        return " ".join(f"w{i}x{k}" for k in range(40))
+
+    made = [(None, text(i)) for i in range(6)] + [(7, text(i)) for i in range(10, 14)]
+    repeated = [made[0], made[8], (8, text(10)), (None, text(11)), (None, None), (None, "")]
+    docs = spark.createDataFrame(made + repeated, "doc_id long, text string")
+    kept = Counter((r.doc_id, r.text or "") for r in simhash.drop_near_duplicates(docs).collect())
+    assert kept == Counter([*made, (None, "")])
+
+
 def test_every_pair_within_the_distance_is_found(spark):
     flips = [0, 0b1111, 1 << 63 | 1 << 42 | 1 << 21 | 1, 0b11 << 20 | 0b11 << 41, 0b11111]
     prints = spark.createDataFrame([(f - 2**64 if f >> 63 else f,) for f in flips], "fingerprint long")
