@@ -14,6 +14,7 @@ probability of its pairs needs, but for the context's weight.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -69,7 +70,7 @@ class KatzModel:
                 for row in frame.itertuples():
                     first, second, n = _unpack_pairs(row)
                     words, at = np.unique(first, return_inverse=True)
-                    chance = _word_chance(model, _word_counts(model, second, n, second))
+                    chance = _word_chance(model, _word_counts(model, _rare_counts(second, n), second))
                     left = n * (1 - model["pair_discounts"][np.minimum(n, DISCOUNTED + 1)])
                     yield pd.DataFrame(
                         {
@@ -100,74 +101,9 @@ class KatzModel:
         score is that of single words with 0.1 added to every count.
         """
         model = self._shared()
-        frequent, parts = self.frequent, self.parts
-        texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-        keyed = texts.select(F.struct(F.monotonically_increasing_id().alias("row"), "doc_id").alias("doc"), "text")
-        flat = keyed.select("doc.doc_id", "text", "doc.row")
-        asked = _packed_pairs(flat, frequent, parts, True)
-
-        def look_up(pairs: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-            """Scores by document; of unseen pairs also the context whose weight is missing."""
-            known = [_unpack_pairs(row) for row in pairs.itertuples()] or [(np.empty(0, np.uint64),) * 2 + (np.empty(0, np.int64),)]
-            first, second, n = known[0]
-            keys = _mix(first, second)
-            order = np.argsort(keys)
-            keys, counts = keys[order], n[order]
-            results = []
-            for row in queries.itertuples():
-                q_first, q_second, times = _unpack_pairs(row)
-                doc = _unpack(row.docs, np.int32, row.size)
-                rows, ids = np.array(row.rows), np.array(row.doc_ids, dtype=object)
-                wanted = _mix(q_first, q_second)
-                at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-                pair = np.where(keys[at] == wanted, counts[at], 0) if len(keys) else np.zeros(len(wanted), np.int64)
-                word = _word_counts(model, second, n, q_second)
-                base = np.log10((word + 0.1) / (model["tokens"] + 0.1 * (model["vocabulary"] + 1)))
-                discounted = pair * model["pair_discounts"][np.minimum(pair, DISCOUNTED + 1)]
-                score = np.log10(np.where(pair > 0, discounted, _word_chance(model, word)))
-                # Each word but the end is the context of the token after it: its count divides that token's share.
-                divides = (word > 0) & (q_second != _code(frequent, np.array([END]))[0])
-                score -= np.where(divides, np.log10(np.maximum(word, 1)), 0)
-                size = len(rows)
-                results.append(
-                    pd.DataFrame(
-                        {
-                            "row": rows,
-                            "doc_id": ids,
-                            "context": None,
-                            "n_tokens": np.bincount(doc, times, size).astype(np.int64),
-                            "n_known": np.bincount(doc, times * (word > 0), size).astype(np.int64),
-                            "base_score": np.bincount(doc, times * base, size),
-                            "score": np.bincount(doc, times * score, size),
-                        }
-                    )
-                )
-                missing = np.nonzero(pair == 0)[0]
-                results.append(
-                    pd.DataFrame(
-                        {
-                            "row": rows[doc[missing]],
-                            "doc_id": ids[doc[missing]],
-                            "context": q_first[missing].view(np.int64),
-                            "n_tokens": times[missing],
-                            "n_known": 0,
-                            "base_score": 0.0,
-                            "score": 0.0,
-                        }
-                    )
-                )
-            columns = ["row", "doc_id", "context", "n_tokens", "n_known", "base_score", "score"]
-            result = pd.concat(results) if results else pd.DataFrame(columns=columns)
-            return result.astype({"doc_id": "Int64", "context": "Int64"})
-
-        pairs = self.spark.read.parquet(f"{self.path}/pairs")
-        found = (
-            pairs.groupBy("part")
-            .cogroup(asked.groupBy("part"))
-            .applyInPandas(
-                look_up,
-                "row long, doc_id long, context long, n_tokens long, n_known long, base_score double, score double",
-            )
+        found = self._by_part(docs).mapInArrow(
+            lambda batches: _look_up(model, batches),
+            "row long, doc_id long, context long, n_tokens long, n_known long, base_score double, score double",
         )
         weights = self.spark.read.parquet(f"{self.path}/contexts")
         joined = found.join(weights, found["context"] == weights["word"], "left")
@@ -186,10 +122,69 @@ class KatzModel:
             .drop("row")
         )
 
+    def _by_part(self, docs: DataFrame) -> DataFrame:
+        """Of each part its trained pairs, and behind them the pairs of ``docs`` in blocks of texts."""
+        texts = docs.select(
+            F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), F.monotonically_increasing_id().alias("row")
+        )
+        asked = _packed_pairs(texts, self.frequent, self.parts, True)
+        pairs = self.spark.read.parquet(f"{self.path}/pairs").drop("counts")
+        both = pairs.unionByName(asked, allowMissingColumns=True)
+        return both.repartition("part").sortWithinPartitions("part", F.isnotnull("docs"))
+
     def _count_of(self, word: np.uint64) -> int:
         return int(_frequent_counts(self.frequent, _code(self.frequent, np.array([word])))[0])
 
 
+def _look_up(model: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Scores by document; of unseen pairs also the context whose weight is missing.
+
+    Holds the trained pairs of one part, and yields the scores of each block of
+    texts before it turns to the next, so memory does not grow with the texts.
+    """
+    end = _code(model["frequent"], np.array([END]))[0]
+    no_pairs = np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64)
+    part = None
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = SimpleNamespace(**{name: batch.column(name)[i].as_py() for name in ("part", "size", "first", "second", "n", "docs")})
+            if row.part != part:
+                part = row.part
+                first, second, n = no_pairs if row.docs else _unpack_pairs(row)
+                keys = _mix(first, second)
+                order = np.argsort(keys)
+                keys, counts, rare = keys[order], n[order], _rare_counts(second, n)
+            if not row.docs:
+                continue
+            q_first, q_second, times = _unpack_pairs(row)
+            doc = _unpack(row.docs, np.int32, row.size)
+            rows, ids = batch.column("rows")[i].values, batch.column("doc_ids")[i].values
+            wanted = _mix(q_first, q_second)
+            at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+            pair = np.where(keys[at] == wanted, counts[at], 0) if len(keys) else np.zeros(len(wanted), np.int64)
+            word = _word_counts(model, rare, q_second)
+            base = np.log10((word + 0.1) / (model["tokens"] + 0.1 * (model["vocabulary"] + 1)))
+            discounted = pair * model["pair_discounts"][np.minimum(pair, DISCOUNTED + 1)]
+            score = np.log10(np.where(pair > 0, discounted, _word_chance(model, word)))
+            # Each word but the end is the context of the token after it: its count divides that token's share.
+            divides = (word > 0) & (q_second != end)
+            score -= np.where(divides, np.log10(np.maximum(word, 1)), 0)
+            missing = np.nonzero(pair == 0)[0]
+            size, none = len(rows), np.zeros(len(missing))
+            whose = pa.array(np.append(np.arange(size), doc[missing]))
+            contexts = [pa.nulls(size, pa.int64()), pa.array(q_first[missing].view(np.int64))]
+            columns = {
+                "row": rows.take(whose),
+                "doc_id": ids.take(whose),
+                "context": pa.concat_arrays(contexts),
+                "n_tokens": np.append(np.bincount(doc, times, size), times[missing]).astype(np.int64),
+                "n_known": np.append(np.bincount(doc, times * (word > 0), size), none).astype(np.int64),
+                "base_score": np.append(np.bincount(doc, times * base, size), none),
+                "score": np.append(np.bincount(doc, times * score, size), none),
+            }
+            yield pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in columns.values()], list(columns))
+
+
 def _unsigned(column: pd.Series) -> pd.Series:
     return column.astype(np.int64).astype(np.uint64) if len(column) else column.astype(np.uint64)
 
@@ -295,13 +290,18 @@ def _frequent_counts(frequent: tuple[np.ndarray, np.ndarray], codes: np.ndarray)
     return np.append(frequent[1], 0)[np.minimum(codes, np.uint64(len(frequent[1]))).astype(np.int64)]
 
 
-def _word_counts(model: dict, second: np.ndarray, n: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Counts of words: of frequent ones from the table, of others from a part's own pairs."""
-    counts = _frequent_counts(model["frequent"], codes)
+def _rare_counts(second: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a part that are not frequent, and their counts, from the part's own pairs."""
     rare = second >= TOP
     words, at = np.unique(second[rare], return_inverse=True)
+    return words, np.bincount(at, n[rare], len(words)).astype(np.int64)
+
+
+def _word_counts(model: dict, rare: tuple[np.ndarray, np.ndarray], codes: np.ndarray) -> np.ndarray:
+    """Counts of words: of frequent ones from the table, of others from ``rare``."""
+    counts = _frequent_counts(model["frequent"], codes)
+    words, totals = rare
     if len(words):
-        totals = np.bincount(at, n[rare]).astype(np.int64)
         place = np.minimum(np.searchsorted(words, codes), len(words) - 1)
         counts = np.where(words[place] == codes, totals[place], counts)
     return counts

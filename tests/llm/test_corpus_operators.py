@@ -266,3 +266,13 @@ def test_scores_equal_a_plain_model_whose_chances_sum_to_one(spark, docs, rows):
     assert Counter((r.doc_id, r.n_tokens) for r in got) == Counter((r[0], len(tokens(r[1]))) for r in rows)
     want = {r[0]: sum(math.log10(chance(*pair)) for pair in pairs(r[1])) for r in rows if len(words(r[1])) < 500}
     assert all(r.score == pytest.approx(want[r.doc_id]) for r in got if r.doc_id in want)
+
+
+def test_scores_come_block_by_block(spark):
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.lit("a b c a b").alias("text")).repartition(4)
+    model = katz.KatzModel(docs, new_run_dir(spark, "test_katz_blocks"), parts=1)
+    pairs, *blocks = model._by_part(docs).toArrow().combine_chunks().to_batches(max_chunksize=1)
+    read = []
+    scores = katz._look_up(model._shared(), (read.append(x) or x for x in [pairs, *blocks]))
+    assert next(scores).num_rows < 40 and len(read) == 2
+    assert len(blocks) == 4 == 1 + len(list(scores))
