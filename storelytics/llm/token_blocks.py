@@ -159,7 +159,7 @@ def _encoder(tokenizer_json: str, known: dict[str, bytes], end_id: int):
             fresh |= {w: array("I", e.ids).tobytes() for w, e in zip(new, encoded)}
             if len(known) < CACHED_WORDS:
                 known.update(fresh)
-        return np.frombuffer(b"".join([known.get(w) or fresh[w] for w in words]) + end, np.uint32)
+        return np.frombuffer(b"".join([known[w] if w in known else fresh[w] for w in words]) + end, np.uint32)
 
     return encode
 

@@ -80,6 +80,18 @@ def test_token_files_give_back_all_ids_in_order(spark, docs, empty, rows):
     assert token_blocks.token_index(spark, path + "-empty").count() == 0
 
 
+def test_words_without_ids_may_come_again(spark):
+    # Made-up texts: blank lines that end in \r\n, and lone tabs and wide spaces.
+    texts = ["The cat\r\n\r\n \r\nsat \t on \u3000 mats \u00a0 ."] * 40
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = new_run_dir(spark, "test_blank_words")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    token_blocks.write_tokens(docs, file, 2, path)
+    plain = Tokenizer.from_file(file).encode(texts[0], add_special_tokens=False).ids
+    got = token_blocks.read_tokens(spark, path).collect()
+    assert [np.frombuffer(r.ids, "<u4").tolist() for r in got] == [[*plain, 2]] * 40
+
+
 @pytest.mark.parametrize("size", [1, 256, 1_000])
 def test_blocks_keep_outliers(size):
     values = np.arange(size, dtype=np.uint32) % 70 + 9
