@@ -4,7 +4,8 @@ Sites lay out their pages in templates: /en/8724.html and /en/9211/ are the same
 kind of page. Per host, paths form a tree of segments. A position whose values
 hardly repeat is variable and becomes a wildcard; branches whose share of good
 pages is statistically the same are merged. A template is rejected if few of its
-labelled pages are good, smoothed so that little evidence rejects nothing.
+labelled pages are good, smoothed so that little evidence rejects nothing. Pages
+of other templates and hosts have no say in it.
 """
 
 from __future__ import annotations
@@ -44,9 +45,9 @@ DEPTH = 4
 MIN_PAGES, MIN_SHARE = 3, 0.05
 #: Branches are merged if their purities differ by under so many standard errors.
 MERGE_ERRORS = 2.0
-#: As if this many pages more were known in each template, at the labelled pages' overall purity.
-PRIOR_PAGES = 10.0
 MIN_PURITY = 0.3
+#: As if this many pages more were known in each template, at a purity that is not rejected.
+PRIOR_PAGES, PRIOR_PURITY = 10.0, 0.5
 
 
 def url_parts(url: str | Column = "url") -> tuple[Column, Column]:
@@ -90,15 +91,13 @@ def judge_urls(pages: DataFrame, labels: DataFrame | None = None, rules: Sequenc
         known = labels.groupBy(F.col("page_id").alias("_page")).agg(F.avg("good").alias("good"))
         read = read.join(known, F.col("page_id") == F.col("_page"), "left").drop("_page")
     templated = with_templates(materialize(read.withColumn("segments", _segments(F.col("path")))))
-    overall = templated.agg(F.avg("good")).first()[0]
-    overall = 1.0 if overall is None else overall
     purity = (
         templated.groupBy("host", "template")
         .agg(F.count("good").alias("known"), F.sum(F.coalesce("good", F.lit(0.0))).alias("good_pages"))
         .select(
             F.col("host").alias("_host"),
             F.col("template").alias("_template"),
-            ((F.col("good_pages") + PRIOR_PAGES * overall) / (F.col("known") + PRIOR_PAGES)).alias("purity"),
+            ((F.col("good_pages") + PRIOR_PAGES * PRIOR_PURITY) / (F.col("known") + PRIOR_PAGES)).alias("purity"),
         )
     )
     same = (F.col("host") == F.col("_host")) & (F.col("template") == F.col("_template"))

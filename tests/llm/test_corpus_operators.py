@@ -246,6 +246,12 @@ def test_urls_follow_the_longest_rule_then_their_template(spark):
     assert url_templates.judge_urls(df.limit(0)).count() == 0
 
 
+def test_a_bad_host_blocks_no_other(spark):
+    pages = [(i, f"http://bad.net/x/{i}") for i in range(300)] + [(1_000 + i, f"http://other.com/y/{i}") for i in range(20)]
+    judged = url_templates.judge_urls(spark.createDataFrame(pages, "page_id long, url string")).collect()
+    assert {(r.host, r.verdict) for r in judged} == {("bad.net", "block"), ("other.com", "allow")}
+
+
 def test_scores_equal_a_plain_model_whose_chances_sum_to_one(spark, docs, rows):
     made = [f"a b c{i % 7} D{i % 5} a" * (i % 3) for i in range(50)] + [r[1] for r in rows[:5]]
     training = spark.createDataFrame([(text,) for text in made], "text string")
