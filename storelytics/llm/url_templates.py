@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +41,6 @@ RULES = (
     Rule("org", "/fr/", "allow"),
 )
 
-#: Segments that the tree looks at; what lies deeper counts as one wildcard.
-DEPTH = 4
 #: A value on fewer pages, or on under this share of its branch's pages, is part of a wildcard.
 MIN_PAGES, MIN_SHARE = 3, 0.05
 #: Branches are merged if their purities differ by under so many standard errors.
@@ -108,21 +108,22 @@ def judge_urls(pages: DataFrame, labels: DataFrame | None = None, rules: Sequenc
 
 
 def _segments(path: Column) -> Column:
-    """Up to DEPTH segments of a path, filled up with empty ones."""
-    parts = F.slice(F.split(path, "/"), 2, DEPTH)
-    return F.transform(F.sequence(F.lit(0), F.lit(DEPTH - 1)), lambda i: F.coalesce(F.get(parts, i), F.lit("")))
+    """The segments of a path, without what stands before its first slash."""
+    parts = F.split(path, "/")
+    return F.slice(parts, 2, F.size(parts))
 
 
 def with_templates(pages: DataFrame) -> DataFrame:
     """Replace ``segments`` by ``template``, the page's branch in its host's tree.
 
-    The tree grows a level at a time. Of each branch, counts of its values decide
-    which are kept and which fall under the wildcard; a kept value whose purity is
-    that of the wildcard's pages is merged into it.
+    The tree grows a level at a time, until no path has segments left. Of each
+    branch, counts of its values decide which are kept and which fall under the
+    wildcard; a kept value whose purity is that of the wildcard's pages is merged
+    into it.
     """
-    pages = pages.withColumn("template", F.lit(""))
-    for level in range(DEPTH):
-        value = F.get("segments", F.lit(level))
+    pages, settled = pages.withColumn("template", F.lit("")), []
+    for level in count():
+        value = F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
         counts = pages.groupBy("host", "template", value.alias("value")).agg(
             F.count(F.lit(1)).alias("pages"), F.count("good").alias("known"), F.sum("good").alias("good")
         )
@@ -145,9 +146,20 @@ def with_templates(pages: DataFrame) -> DataFrame:
         )
         same = (F.col("host") == F.col("_host")) & (F.col("template") == F.col("_template")) & (value == F.col("_value"))
         step = F.when(value == "", "").otherwise(F.concat(F.lit("/"), F.coalesce("_value", F.lit("*"))))
-        pages = materialize(
+        # Branches of fewer pages keep no value at any depth, so their pages are settled at once.
+        large = totals.where(F.col("all") >= MIN_PAGES).select(
+            F.col("host").alias("_of"), F.col("template").alias("_branch"), F.lit(True).alias("_large")
+        )
+        in_large = (F.col("host") == F.col("_of")) & (F.col("template") == F.col("_branch"))
+        rest = F.filter(F.slice("segments", level + 1, F.size("segments")), lambda segment: segment != "")
+        grown = materialize(
             pages.join(kept, same, "left")
-            .withColumn("template", F.concat("template", step))
-            .drop("_host", "_template", "_value")
+            .join(large, in_large, "left")
+            .withColumn("template", F.concat("template", F.when(F.col("_large"), step).otherwise(F.repeat(F.lit("/*"), F.size(rest)))))
+            .withColumn("_open", F.coalesce("_large", F.lit(False)) & (F.size("segments") > level + 1))
+            .drop("_host", "_template", "_value", "_of", "_branch", "_large")
         )
-    return pages.drop("segments")
+        settled.append(grown.where("not _open"))
+        pages = grown.where("_open")
+        if not pages.take(1):
+            return reduce(DataFrame.unionAll, settled).drop("segments", "_open")

@@ -246,6 +246,15 @@ def test_urls_follow_the_longest_rule_then_their_template(spark):
     assert url_templates.judge_urls(df.limit(0)).count() == 0
 
 
+def test_deep_branches_are_told_apart(spark):
+    urls = [f"http://s.com/a/b/c/d/{'bad' if i % 2 else 'good'}/{i}" for i in range(200)] + ["http://s.com/" + "x/" * 300]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(120)], "page_id long, good int")
+    judged = url_templates.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), labels)
+    got = {r.page_id: (r.template, r.verdict) for r in judged.collect()}
+    assert got.pop(200) == ("/*" * 300, "allow")
+    assert set(got.values()) == {("/a/b/c/d/bad/*", "block"), ("/a/b/c/d/good/*", "allow")} and len(got) == 200
+
+
 def test_a_bad_host_blocks_no_other(spark):
     pages = [(i, f"http://bad.net/x/{i}") for i in range(300)] + [(1_000 + i, f"http://other.com/y/{i}") for i in range(20)]
     judged = url_templates.judge_urls(spark.createDataFrame(pages, "page_id long, url string")).collect()
