@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from storelytics.llm import (
     byte_bpe,
+    filter_audit,
+    hard_negatives,
     katz,
     mixing,
     quality_network,
@@ -149,3 +151,36 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove from each source, for all orders they could run in.
+
+    A: under 50 words. B: under 65 % of the words are different. C: over 5 % of the
+    characters are capitals. D: holds one of ``#$%&*|``. E: a copy of an earlier text.
+    """
+    marks = read_table(spark, root, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    docs = filter_audit.measure_documents(read_table(spark, root, "documents")).join(marks, "doc_id", "left")
+    failures = {
+        "A": F.col("n_words") < 50,
+        "B": F.col("n_distinct_words") * 100 < F.col("n_words") * 65,
+        "C": F.col("n_capitals") * 100 > F.col("n_chars") * 5,
+        "D": F.col("symbols"),
+        "E": F.col("copy"),
+    }
+    return filter_audit.audit_filters(docs, F.col("source"), failures, {"good": F.col("good"), "toxic": F.col("toxic")})
+
+
+def hard_negative_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Up to five hard negatives for each of five positives of every hundredth embedding.
+
+    Every seventh label is moved on by one first, so that near rows of other labels exist.
+    """
+    rounded = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    unusable = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, root, "embeddings").where(~unusable)
+    vectors = vectors.select("vec_id", moved.alias("label"), rounded.alias("vector"))
+    return hard_negatives.mine_negatives(vectors.where("vec_id % 100 = 0"), vectors)
