@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelytics.functions.ids import max_id, with_sequential_ids
-from storelytics.operators import accounts
+from storelytics.operators import accounts, sessions
 from storelytics.session import new_run_dir
 from storelytics.sources.requests import distinct_requests, read_log
 from storelytics.sources.store import read_table, write_tables
@@ -64,6 +64,13 @@ def access_denials_by_endpoint(spark: SparkSession, root: str) -> DataFrame:
     return accounts.access_denials_by_endpoint(_access_verdicts(spark, root))
 
 
+def access_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Requests grouped into sessions of one token lifetime, and what each session reached."""
+    return sessions.access_sessions(_access_verdicts(spark, root)).select(
+        "identity", "session_start", "session_end", "requests", "denied", "searched", "ordered", "paid"
+    )
+
+
 def failed_login_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Longest run of consecutive failed logins per email."""
     v = accounts.audit_logins(_requests(spark, root), read_table(spark, root, "users"))
