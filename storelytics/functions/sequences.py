@@ -10,12 +10,13 @@ whose keys are unique and evenly spread.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelytics.functions.ids import with_sequential_ids
+from storelytics.session import materialize
 
 
 def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], pos_col: str = "_pos") -> DataFrame:
@@ -48,3 +49,39 @@ def with_previous(
         *[F.when(same_key, F.col(prefix + v)).alias(prefix + v) for v in values],
     )
     return out
+
+
+def in_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``df`` cut into even chunks of its (keys, order) sequence, ready for ``running``.
+
+    Adds ``_chunk``, and ``_edge`` for rows whose key may go on in another chunk:
+    those of the first and the last key of each chunk.
+    """
+    chunked = materialize(df.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id()))
+    key = F.struct(*keys)
+    ends = chunked.groupBy("_chunk").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    return (
+        chunked.join(F.broadcast(ends), "_chunk")  # a row per chunk
+        .withColumn("_edge", (key == F.col("_first")) | (key == F.col("_last")))
+        .drop("_first", "_last")
+    )
+
+
+def running(
+    chunks: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: Column, total: Callable[[Column], Column]
+) -> DataFrame:
+    """Add ``name``: the ``total`` of ``value`` over all earlier rows of the same key; null on its first.
+
+    ``total`` is ``F.sum`` or ``F.max``. Chunks are worked on apart, and each gets what
+    the key's earlier chunks came to, so a key's rows are never gathered in one task.
+    """
+    earlier = (Window.unboundedPreceding, -1)
+    in_chunk = Window.partitionBy("_chunk", *keys).orderBy(*order).rowsBetween(*earlier)
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(*earlier)
+    # At most two keys of each chunk.
+    carried = chunks.where("_edge").groupBy("_chunk", *keys).agg(total(value).alias("_total"))
+    carried = carried.select("_chunk", *keys, total(F.col("_total")).over(before).alias("_carried"))
+    found = chunks.withColumn("_own", total(value).over(in_chunk)).join(F.broadcast(carried), ["_chunk", *keys], "left")
+    both = F.array_compact(F.array("_own", "_carried"))
+    joined = F.array_max(both) if total is F.max else F.when(F.size(both) > 0, F.aggregate(both, F.lit(0).cast("long"), lambda a, b: a + b))
+    return materialize(found.withColumn(name, joined).drop("_own", "_carried"))

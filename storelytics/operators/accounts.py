@@ -50,6 +50,18 @@ def _missing(field: str) -> tuple[Column, str]:
     return is_empty(F.col(field)), f"Field {field} is missing."
 
 
+def field_error(kind: Column) -> Column:
+    """What is wrong with an account request whatever accounts there are; null if nothing."""
+    login = [_missing("email"), _missing("password"), (~is_valid_email(F.col("email")), "Invalid email.")]
+    names = [_missing("forename"), _missing("surname")]
+    return (
+        F.when(kind.isin(*REGISTER_KINDS), first_failure([*names, *login, (F.length("password") < 8, "Invalid password.")]))
+        .when(kind == "login", first_failure(login))
+        .when(kind == "delete", F.when(F.col("email").isNull(), F.lit("Unknown user.")))
+        .otherwise(F.lit("Unknown request."))
+    )
+
+
 def register_users(requests: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Judge sign-ups in request-id order; return (verdicts, accepted new users).
 
@@ -136,7 +148,7 @@ def delete_users(requests: DataFrame, users: DataFrame) -> tuple[DataFrame, Data
         "request_id", "ts", "email", F.lower("email").alias("_key")
     )
     counts = users.groupBy(F.lower("email").alias("_key")).agg(F.count(F.lit(1)).alias("_accounts"))
-    ranked = _rank_within(dels.filter(F.col("_key").isNotNull()), "_key", "request_id", "_rank")
+    ranked = rank_within(dels.filter(F.col("_key").isNotNull()), "_key", "request_id", "_rank")
     judged = ranked.join(counts, "_key", "left").withColumn(
         "error",
         F.when(F.coalesce(F.col("_rank") <= F.col("_accounts"), F.lit(False)), F.lit(None).cast("string"))
@@ -147,7 +159,7 @@ def delete_users(requests: DataFrame, users: DataFrame) -> tuple[DataFrame, Data
         no_key.select("request_id", "ts", "email", "error")
     )
     removed = judged.filter(F.col("error").isNull()).groupBy("_key").agg(F.count(F.lit(1)).alias("_removed"))
-    account_rank = _rank_within(users.withColumn("_key", F.lower("email")), "_key", "user_id", "_urank")
+    account_rank = rank_within(users.withColumn("_key", F.lower("email")), "_key", "user_id", "_urank")
     remaining = (
         account_rank.join(removed, "_key", "left")
         .filter(F.col("_removed").isNull() | (F.col("_urank") > F.col("_removed")))
@@ -156,7 +168,7 @@ def delete_users(requests: DataFrame, users: DataFrame) -> tuple[DataFrame, Data
     return verdicts, remaining
 
 
-def _rank_within(df: DataFrame, key: str, order: str, rank_col: str) -> DataFrame:
+def rank_within(df: DataFrame, key: str, order: str, rank_col: str) -> DataFrame:
     """1-based rank of each row within its key by ``order`` (unique per key)."""
     positioned = with_position(df, [key], [order], "_p")
     firsts = positioned.groupBy(key).agg(F.min("_p").alias("_p0"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelytics import schema
 
@@ -71,3 +72,16 @@ def write_tables(tables: dict[str, DataFrame], target: str) -> str:
 def write_store(store: Store, target: str) -> str:
     """Persist a whole snapshot to a new folder."""
     return write_tables(store.tables(), target)
+
+
+def read_last_id(spark: SparkSession, root: str, name: str) -> int:
+    """The last id ever given in a table, which rows deleted since may have had; 0 if the snapshot doesn't say."""
+    if not path_exists(spark, table_path(root, "last_ids")):
+        return 0
+    row = spark.read.parquet(table_path(root, "last_ids")).where(F.col("table_name") == name).first()
+    return row["last_id"] if row else 0
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)

@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from storelytics.functions.rules import first_failure, is_empty
-from storelytics.functions.text import is_valid_email
-from storelytics.operators.accounts import REGISTER_KINDS, credential_of
+from storelytics.functions.rules import is_empty
+from storelytics.operators.accounts import REGISTER_KINDS, credential_of, field_error
 
 OUTPUT_SCHEMA = (
     "request_id long, ts timestamp_ntz, kind string, email string, error string, change string, "
@@ -28,28 +27,12 @@ OUTPUT_SCHEMA = (
 STATE_SCHEMA = "accounts string"
 
 
-def _missing(field: str):
-    return is_empty(F.col(field)), f"Field {field} is missing."
-
-
 def prepare_requests(requests: DataFrame, users: DataFrame, first_new_id: int) -> DataFrame:
     """Stateless checks, credentials, group keys and each email's starting accounts."""
     kind = F.col("kind")
-    static = (
-        F.when(kind.isin(*REGISTER_KINDS), first_failure([
-            _missing("forename"), _missing("surname"), _missing("email"), _missing("password"),
-            (~is_valid_email(F.col("email")), "Invalid email."),
-            (F.length("password") < 8, "Invalid password."),
-        ]))
-        .when(kind == "login", first_failure([
-            _missing("email"), _missing("password"), (~is_valid_email(F.col("email")), "Invalid email."),
-        ]))
-        .when(kind == "delete", F.when(F.col("email").isNull(), F.lit("Unknown user.")))
-        .otherwise(F.lit("Unknown request."))
-    )
     keyed = requests.select(
         "request_id", "ts", "kind", "email", "forename", "surname",
-        static.alias("static_error"),
+        field_error(kind).alias("static_error"),
         credential_of(F.col("password")).alias("credential"),
         F.when(kind == "register_customer", F.lit(1)).when(kind == "register_courier", F.lit(2)).alias("role"),
         (F.lit(first_new_id) + F.col("request_id")).alias("new_user_id"),
