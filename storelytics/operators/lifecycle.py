@@ -28,6 +28,7 @@ sequential replay would.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,13 +56,39 @@ class LifecycleResult:
     order_states: DataFrame
 
 
-def parse_order_ref(events: DataFrame) -> DataFrame:
-    """Add ``order_id`` (a positive JSON integer, else null) and ``ref_missing``
-    (absent or JSON null)."""
-    v = J.parse(F.col("order_ref"))
-    return events.withColumn("ref_missing", F.col("order_ref").isNull() | J.is_json_null(v)).withColumn(
-        "order_id", J.positive_integer(v)
+def _order_id(present: Column, v: Column, text: Column) -> dict[str, Column]:
+    """What a request's order id is, as ``id_state``, and ``order_id`` if it is a positive integer.
+
+    States: 'absent', 'null' (JSON null), 'integer' (of any size) and 'mistyped'.
+    ``text`` is how a number is written.
+    """
+    number = v.isNotNull() & ~J.json_type(v).isin("STRING", "BOOLEAN")
+    state = (
+        F.when(~present, "absent")
+        .when(J.is_json_null(v), "null")
+        .when(F.coalesce(number & text.rlike(r"^-?[0-9]+$"), F.lit(False)), "integer")
+        .otherwise("mistyped")
     )
+    return {"id_state": state, "order_id": J.positive_integer(v)}
+
+
+def parse_order_ref(events: DataFrame) -> DataFrame:
+    """Add ``order_id`` and ``id_state`` from ``order_ref``, the id as JSON text."""
+    ref = F.col("order_ref")
+    return events.withColumns(_order_id(ref.isNotNull(), J.parse(ref), F.trim(ref)))
+
+
+def parse_request_body(requests: DataFrame) -> DataFrame:
+    """Add ``order_id``, ``id_state`` and ``address`` from ``body``, a request as JSON text.
+
+    A body that is no JSON object has no id and no address. An address that is no
+    string counts as missing.
+    """
+    body = J.parse(F.col("body"))
+    id_value, address = J.field(body, "$.id"), J.field(body, "$.address")
+    text = F.when(J.json_type(address) == "STRING", F.try_variant_get(address, "$", "string"))
+    found = _order_id(id_value.isNotNull(), id_value, F.get_json_object("body", "$.id"))
+    return requests.withColumns(found | {"address": text})
 
 
 def order_start_state(store_orders: DataFrame, escrows: DataFrame) -> DataFrame:
@@ -191,7 +218,7 @@ def _verdict(before: dict[str, Column]) -> Column:
     ])
     return (
         F.when(kind.isNull() | ~kind.isin(*KINDS), F.lit(UNKNOWN_REQUEST))
-        .when(F.col("ref_missing"), F.lit(MISSING_ORDER_ID))
+        .when(F.col("id_state").isin("absent", "null"), F.lit(MISSING_ORDER_ID))
         .when(F.col("order_id").isNull() | no_order, F.lit(INVALID_ORDER_ID))
         .when(kind == "pay", pay)
         .when(kind == "pick_up", pick_up)
@@ -199,14 +226,17 @@ def _verdict(before: dict[str, Column]) -> Column:
     )
 
 
-def replay_order_events(events: DataFrame, store_orders: DataFrame, escrows: DataFrame) -> LifecycleResult:
+def replay_order_events(
+    events: DataFrame, store_orders: DataFrame, escrows: DataFrame, parse: Callable[[DataFrame], DataFrame] = parse_order_ref
+) -> LifecycleResult:
     """Judge and apply a log of pay, pick-up and delivery requests.
 
+    ``parse`` finds their order ids: ``parse_order_ref`` or ``parse_request_body``.
     ``events`` must hold one row per request id. Requests without a valid
     order never reach the per-order steps, so they create no state and no
     hot null key.
     """
-    parsed = parse_order_ref(events)
+    parsed = parse(events)
     start = order_start_state(store_orders, escrows)
     # The narrow candidate rows feed four aggregation rounds and the per-order
     # thresholds feed every output: both are materialised once (checkpoints
@@ -243,7 +273,7 @@ def replay_order_events(events: DataFrame, store_orders: DataFrame, escrows: Dat
         .otherwise(F.col("_held_before"))
     )
     verdicts = judged.select(
-        "request_id", "ts", "kind", "order_id", "error",
+        "request_id", "ts", "kind", "id_state", "order_id", "error",
         status_after.cast("int").alias("status_after"),
         held_after.cast("long").alias("held_after"),
     )

@@ -39,6 +39,11 @@ ORDER_EVENTS = _struct(
     ("request_id", L), ("ts", TS), ("kind", S), ("order_ref", S), ("address", S),
     ("balance", L), ("has_keys", B), ("has_passphrase", B), ("credentials_ok", B),
 )
+# Lifecycle requests as sent: a JSON body holds the order id and the address.
+LIFECYCLE_REQUESTS = _struct(
+    ("request_id", L), ("ts", TS), ("kind", S), ("body", S), ("balance", L),
+    ("has_keys", B), ("has_passphrase", B), ("credentials_ok", B),
+)
 CATALOG_LINES = _struct(
     ("file", S), ("line_no", L), ("line", S), ("uploaded_at", TS), ("uploaded_by", S),
 )
@@ -74,6 +79,7 @@ TABLES: dict[str, T.StructType] = {
     "users": USERS,
     "order_requests": ORDER_REQUESTS,
     "order_events": ORDER_EVENTS,
+    "lifecycle_requests": LIFECYCLE_REQUESTS,
     "catalog_lines": CATALOG_LINES,
     "account_requests": ACCOUNT_REQUESTS,
     "access_log": ACCESS_LOG,

@@ -56,6 +56,14 @@ def read_json_requests(spark: SparkSession, path: str, name: str) -> DataFrame:
     )
 
 
+def read_json_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A request log as a stream of JSON Lines files arriving in the folder ``path``."""
+    reader = spark.readStream.schema(schema.TABLES[name]).option("timestampNTZFormat", JSON_TIME_FORMAT)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.json(path)
+
+
 def read_store_jdbc(
     spark: SparkSession,
     url: str,

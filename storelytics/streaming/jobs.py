@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from storelytics.functions.ids import max_id
 from storelytics.operators.accounts import audit_access
 from storelytics.operators.catalog_upload import upload_catalog
+from storelytics.operators.lifecycle import parse_request_body
 from storelytics.operators.order_intake import current_owner_address, judge_order_requests, place_orders
 from storelytics.operators.order_reports import delivery_queue
 from storelytics.operators.request_logs import request_kind
@@ -21,11 +22,13 @@ from storelytics.operators.statistics import product_statistics
 from storelytics.schema import REQUEST_LOGS
 from storelytics.session import materialize, new_run_dir
 from storelytics.sources.requests import read_log_stream
-from storelytics.sources.store import read_table
+from storelytics.sources.store import path_exists, read_table
+from storelytics.sources.uploads import read_json_stream
 from storelytics.streaming import common
 from storelytics.streaming.account_stream import OUTPUT_SCHEMA, account_verdict_stream, users_after
-from storelytics.streaming.lifecycle_stream import stream_order_events
+from storelytics.streaming.lifecycle_stream import lifecycle_verdict_stream, order_states, stream_order_events
 
+ORDER_STATES = "order_id long, status int, held long, courier_address string, accepted long, last_request_id long"
 VERDICT_COLUMNS = ["request_id", "kind", "order_id", "error", "status_after", "held_after"]
 
 
@@ -41,6 +44,32 @@ def order_lifecycle_stream(
     return common.read_sink(spark, f"{out}/verdicts", verdicts.schema).select(*VERDICT_COLUMNS)
 
 
+def raw_lifecycle_stream(
+    spark: SparkSession, root: str, source: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Replay lifecycle requests that arrive as JSON Lines below ``source``, their ids and addresses in JSON bodies."""
+    out = out or new_run_dir(spark, "raw_lifecycle_stream")
+    requests = read_json_stream(spark, source, "lifecycle_requests", max_files_per_trigger)
+    verdicts = lifecycle_verdict_stream(
+        requests, read_table(spark, root, "store_orders"), read_table(spark, root, "escrows"), parse_request_body
+    )
+    writer = verdicts.writeStream.format("parquet").option("path", f"{out}/verdicts").outputMode("append")
+    common.run_until_caught_up(writer, f"{out}/checkpoint")
+    return common.read_sink(spark, f"{out}/verdicts", verdicts.schema).select("id_state", *VERDICT_COLUMNS)
+
+
+def order_state_from_checkpoint(
+    spark: SparkSession, root: str, source: str | None = None, out: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Run the lifecycle stream over what has arrived, and read each order's state from its checkpoint."""
+    out = out or new_run_dir(spark, "order_states")
+    order_lifecycle_stream(spark, root, source, out, max_files_per_trigger)
+    if not path_exists(spark, f"{out}/checkpoint/state"):
+        return spark.createDataFrame([], ORDER_STATES)
+    return order_states(spark, f"{out}/checkpoint")
+
+
 def settlements_of(verdicts: DataFrame) -> DataFrame:
     """The settlement rows among streamed lifecycle verdicts."""
     return verdicts.filter(F.col("error").isNull() & (F.col("kind") == "deliver")).select(

@@ -16,7 +16,7 @@ the same stateful plan with their own per-batch writer.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +30,10 @@ from storelytics.sources.store import read_table
 OUTPUT_SCHEMA = (
     "request_id long, ts timestamp_ntz, kind string, order_id long, error string, "
     "status_before int, status_after int, held_after long, owner_address string, courier_address string, "
-    "released long, owner_amount long, courier_amount long, remainder long"
+    "released long, owner_amount long, courier_amount long, remainder long, id_state string"
 )
-STATE_SCHEMA = "status int, held long, courier string"
+#: Besides what an order is like now, how many of its requests were accepted, and the last of them.
+STATE_SCHEMA = "status int, held long, courier string, accepted long, last_request_id long"
 _ADDRESS = re.compile(r"^(0[xX])?[0-9a-fA-F]{40}$")
 
 
@@ -117,7 +118,7 @@ def apply_request(st: dict, ev: dict) -> tuple[str | None, dict | None]:
 def _no_order_verdict(ev: dict) -> str:
     if ev["kind"] not in KINDS:
         return "Unknown request."
-    if ev["ref_missing"]:
+    if ev["id_state"] in ("absent", "null"):
         return "Missing order id."
     return "Invalid order id."
 
@@ -130,31 +131,36 @@ def replay_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     if not known:
         for ev in rows.to_dict("records"):
             out.append({"request_id": ev["request_id"], "ts": ev["ts"], "kind": ev["kind"],
-                        "order_id": _int_or_none(ev["order_id"]), "error": _no_order_verdict(ev)})
+                        "id_state": ev["id_state"], "order_id": _int_or_none(ev["order_id"]), "error": _no_order_verdict(ev)})
     else:
         if state.exists:
-            status, held, courier = state.get
-            st = {"status": int(status), "held": int(held), "courier": courier}
+            status, held, courier, accepted, last = state.get
+            st = {"status": int(status), "held": int(held), "courier": courier, "accepted": accepted, "last": last}
         else:
             first = rows.iloc[0]
-            st = {"status": int(first["s0"]), "held": int(first["h0"]), "courier": _none(first["courier0"])}
+            st = {"status": int(first["s0"]), "held": int(first["h0"]), "courier": _none(first["courier0"]),
+                  "accepted": 0, "last": None}
         for ev in rows.to_dict("records"):
             before = st["status"]
             error, settlement = apply_request(st, ev)
+            if error is None:
+                st["accepted"], st["last"] = st["accepted"] + 1, ev["request_id"]
             rec = {"request_id": ev["request_id"], "ts": ev["ts"], "kind": ev["kind"],
-                   "order_id": _int_or_none(ev["order_id"]),
+                   "id_state": ev["id_state"], "order_id": _int_or_none(ev["order_id"]),
                    "error": error, "status_before": before, "status_after": st["status"], "held_after": st["held"]}
             if settlement:
                 rec.update(settlement)
             out.append(rec)
-        state.update((st["status"], st["held"], st["courier"]))
+        state.update((st["status"], st["held"], st["courier"], st["accepted"], st["last"]))
     yield pd.DataFrame(out, columns=[c.split()[0] for c in OUTPUT_SCHEMA.split(", ")])
 
 
-def lifecycle_verdict_stream(events: DataFrame, store_orders: DataFrame, escrows: DataFrame) -> DataFrame:
-    """Streaming verdicts for a stream of order events (stateful per order)."""
+def lifecycle_verdict_stream(
+    events: DataFrame, store_orders: DataFrame, escrows: DataFrame, parse: Callable[[DataFrame], DataFrame] = parse_order_ref
+) -> DataFrame:
+    """Streaming verdicts for a stream of order events (stateful per order), whose ids ``parse`` finds."""
     start = order_start_state(store_orders, escrows).withColumn("_known", F.lit(True))
-    parsed = parse_order_ref(events.dropDuplicates(["request_id"]))
+    parsed = parse(events.dropDuplicates(["request_id"]))
     joined = parsed.join(start, "order_id", "left").withColumn("_known", F.coalesce("_known", F.lit(False)))
     group_key = F.when(F.col("_known"), F.col("order_id")).otherwise(-F.col("request_id"))
     return joined.withColumn("_group", group_key).groupBy("_group").applyInPandasWithState(
@@ -167,3 +173,18 @@ def stream_order_events(spark: SparkSession, source: str, root: str, max_files_p
     snapshot below ``root``."""
     events = read_log_stream(spark, source, "order_events", max_files_per_trigger)
     return lifecycle_verdict_stream(events, read_table(spark, root, "store_orders"), read_table(spark, root, "escrows"))
+
+
+def order_states(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """What a lifecycle stream knows about each order, read from the state in its ``checkpoint``.
+
+    order_id, status, held, courier_address, accepted (number of accepted requests) and
+    last_request_id (the last of them). Orders without an accepted request are left out.
+    The checkpoint isn't changed, so the stream can go on from it.
+    """
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    number = operators.where("operatorName = 'applyInPandasWithState'").agg(F.min("operatorId")).first()[0]
+    state = spark.read.format("statestore").option("operatorId", number).load(checkpoint)
+    return state.select("key._group", "value.groupState.*").where("accepted > 0").select(
+        F.col("_group").alias("order_id"), "status", "held", F.col("courier").alias("courier_address"), "accepted", "last_request_id"
+    )
