@@ -33,22 +33,34 @@ def with_previous(
 ) -> DataFrame:
     """Add ``prefix + v`` for each of ``values``: the value on the preceding row
     of the same key in ``order``; null on a key's first row."""
+    return _with_neighbour(df, keys, order, values, prefix, -1)
+
+
+def with_next(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], prefix: str = "next_"
+) -> DataFrame:
+    """Like ``with_previous``, with the values of the following row; null on a key's last row."""
+    return _with_neighbour(df, keys, order, values, prefix, 1)
+
+
+def _with_neighbour(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], prefix: str, distance: int
+) -> DataFrame:
     positioned = with_position(df, keys, order)
-    previous = positioned.select(
-        (F.col("_pos") + F.lit(1)).alias("_pos"),
-        *[F.col(k).alias(f"_prev_key_{i}") for i, k in enumerate(keys)],
+    neighbours = positioned.select(
+        (F.col("_pos") - F.lit(distance)).alias("_pos"),
+        *[F.col(k).alias(f"_other_key_{i}") for i, k in enumerate(keys)],
         *[F.col(v).alias(prefix + v) for v in values],
     )
     same_key = None
     for i, k in enumerate(keys):
-        cond = F.col(k).eqNullSafe(F.col(f"_prev_key_{i}"))
+        cond = F.col(k).eqNullSafe(F.col(f"_other_key_{i}"))
         same_key = cond if same_key is None else same_key & cond
-    joined = positioned.join(previous, "_pos", "left")
-    out = joined.select(
+    joined = positioned.join(neighbours, "_pos", "left")
+    return joined.select(
         *[F.col(c) for c in df.columns],
         *[F.when(same_key, F.col(prefix + v)).alias(prefix + v) for v in values],
     )
-    return out
 
 
 def in_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
