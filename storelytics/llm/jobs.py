@@ -78,9 +78,7 @@ def _held_out(remainder: int, modulus: int) -> Column:
 def train_quality_network(spark: SparkSession, root: str) -> quality_network.Network:
     """The quality network, trained on labelled documents that are not held out."""
     labels = read_table(spark, root, "labels").where(~_held_out(2, 4))
-    labels = labels.groupBy("doc_id").agg(F.min("quality").alias("label"))
-    texts = read_table(spark, root, "documents").select("doc_id", "text")
-    return quality_network.fit(texts.join(labels, "doc_id").select("text", "label"))
+    return quality_network.fit(read_table(spark, root, "documents"), labels.select("doc_id", F.col("quality").alias("label")))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

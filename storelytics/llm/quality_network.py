@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL = 256  # bytes; a chunk is two cells
@@ -24,8 +25,8 @@ HIDDEN = 16
 #: Training reads at most so many documents of each label, and of each a passage of so many characters.
 SAMPLE_PER_LABEL = 2_000
 PASSAGE = 4_096
-#: Cells of which the responses are held at once (about 25 MB).
-STEP = 1_024
+#: Cells of which the responses are held at once (about 3 MB).
+STEP = 128
 
 
 @dataclass
@@ -42,25 +43,38 @@ class Network:
         return [self.tables, self.w1, self.b1, self.w2, self.b2]
 
 
-def fit(labelled: DataFrame, steps: int = 1_000, seed: int = 7) -> Network:
-    """Train on ``labelled`` (text, label 0 or 1), one class of which may be rare.
+def fit(docs: DataFrame, labels: DataFrame, steps: int = 1_000, seed: int = 7) -> Network:
+    """Train on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, label 0 or 1) marks.
 
     A sample with equally many documents of each label is drawn by a hash of the
-    text, so that reruns agree; the loss weighs the labels back to their true
-    shares. Rows with a null label are ignored. With labels of one kind only, or
-    none, the scores lean to that label, or stay near one half.
+    doc_id, so that reruns agree; the loss weighs the labels back to their true
+    shares. Rows with a null doc_id or another label are ignored; of several rows with
+    one doc_id, one counts. With labels of one kind only, or none, the scores lean to
+    that label, or stay near one half.
     """
-    known = labelled.where("label in (0, 1)")
+    known = labels.where("label in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
+    shares = dict(known.groupBy("label").count().collect())
+    draw = F.xxhash64("doc_id", F.lit(seed))
+    # Half as many again as are wanted, so that few rows are left to sort.
+    within = [F.lit(False)] + [
+        (F.col("label") == label) & (F.pmod("draw", F.lit(1 << 30)) <= (1 << 30) * min(1, 1.5 * SAMPLE_PER_LABEL / count))
+        for label, count in shares.items()
+    ]
+    drawn = known.withColumn("draw", draw).where(reduce(Column.__or__, within))
+    first = Window.partitionBy("label").orderBy("draw", "doc_id")
+    chosen = drawn.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= SAMPLE_PER_LABEL)
+
     text = F.coalesce("text", F.lit(""))
     start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - PASSAGE + 1, F.lit(1))) + 1
-    passages, labels, shares = [], [], dict(known.groupBy("label").count().collect())
-    for label in sorted(shares):
-        rows = known.where(F.col("label") == label).select(
-            F.xxhash64(text, F.lit(seed)).alias("draw"), F.substring(text, start, F.lit(PASSAGE)).alias("passage")
-        )
-        sample = rows.orderBy("draw", "passage").limit(SAMPLE_PER_LABEL).collect()
-        passages += [row.passage.encode() for row in sample]
-        labels += [label] * len(sample)
+    sample = (
+        docs.select("doc_id", F.substring(text, start, F.lit(PASSAGE)).alias("passage"))
+        .join(F.broadcast(chosen), "doc_id")  # at most SAMPLE_PER_LABEL rows of each label
+        .groupBy("label", "draw", "doc_id")
+        .agg(F.min("passage").alias("passage"))
+    )
+    sample = sorted(sample.collect(), key=lambda row: (row.label, row.draw, row.doc_id))
+    passages, labels = [row.passage.encode() for row in sample], [row.label for row in sample]
+    shares = {label: count for label, count in shares.items() if label in labels}
     rng = np.random.default_rng(seed)
     network = Network(
         rng.normal(0, 0.3, (WIDTH, 256, FILTERS)).astype(np.float32),
@@ -110,22 +124,23 @@ def keep_good(docs: DataFrame, network: Network, least: float = 0.7) -> DataFram
 def score_texts(network: Network, texts: Iterator[bytes]) -> np.ndarray:
     """Scores of texts of any length, with memory bounded by the longest one."""
     scores, group, held = [np.empty(0)], [], 0
+    space = np.empty((2, STEP * CELL, FILTERS), np.float32)
     for text in texts:
         group.append(text)
         held += len(text) // CELL + 1
-        if held >= STEP:
-            scores.append(_forward(network, group))
+        if held >= 8 * STEP:
+            scores.append(_forward(network, group, space))
             group, held = [], 0
     if group:
-        scores.append(_forward(network, group))
+        scores.append(_forward(network, group, space))
     return np.concatenate(scores)
 
 
-def _forward(network: Network, texts: list[bytes]) -> np.ndarray:
+def _forward(network: Network, texts: list[bytes], space: np.ndarray) -> np.ndarray:
     data, firsts = _cells(texts)
     pooled = np.concatenate(
         [
-            _responses(network.tables, data, at, min(at + STEP, firsts[-1])).max(axis=1)
+            _responses(network.tables, data, at, min(at + STEP, firsts[-1]), space).max(axis=1)
             for at in range(0, firsts[-1], STEP)
         ]
     )
@@ -137,22 +152,27 @@ def _forward(network: Network, texts: list[bytes]) -> np.ndarray:
 def _cells(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes, each filled up with zeros to whole cells, and each text's first cell.
 
-    At least WIDTH - 1 zeros follow a text, so no filter sees two texts at once.
+    WIDTH - 1 zeros come before a text, so no filter sees two texts at once.
     """
     counts = np.array([(len(t) + WIDTH - 2) // CELL + 1 for t in texts])
     firsts = np.concatenate([[0], np.cumsum(counts)])
     data = np.zeros(firsts[-1] * CELL + WIDTH - 1, np.uint8)
     for text, first in zip(texts, firsts):
-        data[first * CELL : first * CELL + len(text)] = np.frombuffer(text, np.uint8)
+        start = first * CELL + WIDTH - 1
+        data[start : start + len(text)] = np.frombuffer(text, np.uint8)
     return data, firsts
 
 
-def _responses(tables: np.ndarray, data: np.ndarray, first: int, last: int) -> np.ndarray:
-    """Filter responses at every byte of the cells from first to last: (cells, CELL, FILTERS)."""
+def _responses(tables: np.ndarray, data: np.ndarray, first: int, last: int, space: np.ndarray | None = None) -> np.ndarray:
+    """Filter responses at every byte of the cells from first to last: (cells, CELL, FILTERS).
+
+    They lie in ``space``, if it is given: two arrays of a row per byte.
+    """
     a, b = first * CELL, last * CELL
-    total = tables[0].take(data[a:b], axis=0)
+    total, one = np.empty((2, b - a, FILTERS), np.float32) if space is None else space[:, : b - a]
+    tables[0].take(data[a:b], axis=0, out=total, mode="clip")
     for place in range(1, WIDTH):
-        total += tables[place].take(data[a + place : b + place], axis=0)
+        total += tables[place].take(data[a + place : b + place], axis=0, out=one, mode="clip")
     return total.reshape(-1, CELL, FILTERS)
 
 

@@ -188,11 +188,32 @@ def test_mix_meets_targets_and_repeats_itself(spark, docs, empty):
 
 def test_network_learns_and_scores_every_text(spark, docs, rows):
     made = [(f"the cat {i} sat down and " * 9, 1) for i in range(60)] + [(f"#!{i} %% ** $$ " * 9, 0) for i in range(20)]
-    network = quality_network.fit(spark.createDataFrame(made, "text string, label int"), steps=150)
+    texts = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(made)], "doc_id long, text string")
+    marks = [(i, label) for i, (_, label) in enumerate(made)] + [(3, 1), (4, None), (None, 0), (-1, 1)]
+    marks = spark.createDataFrame(marks, "doc_id long, label int")
+    network = quality_network.fit(texts.union(texts.limit(9)), marks, steps=150)
     scores = quality_network.score_texts(network, iter([b"the cat 77 sat down and " * 200, b"#!99 %% ** $$ " * 200]))
     assert scores[0] > 0.7 > 0.3 > scores[1]
     got = quality_network.score(docs, network).collect()
     assert len(got) == len(rows) and all(0 <= r.score <= 1 for r in got)
+    assert quality_network.score(docs.limit(0), quality_network.fit(texts.limit(0), marks.limit(0))).count() == 0
+
+
+def test_network_equals_a_plain_convolution():
+    rng = np.random.default_rng(2)
+    q = quality_network
+    shapes = (q.WIDTH, 256, q.FILTERS), (3 * q.FILTERS, q.HIDDEN), (q.HIDDEN,), (q.HIDDEN,), (1,)
+    network = q.Network(*(rng.normal(0, 0.3, shape).astype(np.float32) for shape in shapes))
+    texts = [b"", b"x", bytes(range(256)) * 3, b"a b " * 64, b"long " * 9_000]
+    for text, got in zip(texts, q.score_texts(network, iter(texts))):
+        cells = (len(text) + q.WIDTH - 2) // q.CELL + 1
+        padded = np.frombuffer((bytes(q.WIDTH - 1) + text).ljust(cells * q.CELL + q.WIDTH - 1, b"\0"), np.uint8)
+        found = sum(network.tables[i][padded[i : i + cells * q.CELL]] for i in range(q.WIDTH))
+        peaks = found.reshape(cells, q.CELL, q.FILTERS).max(axis=1)
+        chunks = np.array([peaks[i : i + 2].max(axis=0) for i in range(cells)])
+        features = np.tanh(np.concatenate([chunks.mean(axis=0), chunks.min(axis=0), chunks.max(axis=0)]) / 2)
+        hidden = np.maximum(features @ network.w1 + network.b1, 0)
+        assert got == pytest.approx(1 / (1 + np.exp(-(hidden @ network.w2 + network.b2)[0])), rel=1e-3)
 
 
 def test_top_matches_equal_brute_force(spark):
