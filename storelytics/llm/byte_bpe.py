@@ -6,14 +6,19 @@ the lowest rank. Spark's higher-order functions do the merging: an ``aggregate``
 folds over the word's byte array and looks pairs up in a table of merges that is
 a literal of the plan.
 
-The same words come again and again. Those frequent in a sample are merged once
-and known to every task; a document's other words are merged with the document,
-each distinct one once. What is known ahead changes the speed, never the result.
+The same words come again and again, so the distinct words of all texts are counted
+first. The most frequent ones are merged once and known to every task; a document's
+other words are merged with the document, each distinct one once. What is known ahead
+changes the speed, never the result.
+
+Each merge of a fold copies the word, which takes too long for words of thousands of
+bytes, such as a text without spaces. Those are merged by a queue in Python instead.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 from collections import Counter
 from collections.abc import Iterator
 
@@ -29,9 +34,10 @@ SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: The words known to every task are the most frequent ones of about so many documents.
-SAMPLE_DOCUMENTS = 20_000
+#: So many words are known to every task.
 KNOWN_WORDS = 200_000
+#: Characters of a word from which on it isn't folded.
+LONG = 256
 
 #: Merges lie in one of two slots of a table, each as first << 32 | second << 16 | merged. The
 #: slots are the remainders of SPREAD * (first << 16 | second) by these primes.
@@ -51,7 +57,8 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
 
     ``tokens`` holds every single byte and fewer than 65,536 tokens, each at its
     rank, which is its id. One row per input row; null and empty texts have no
-    ids. Other columns are ignored.
+    ids. Other columns are ignored. Words may have any length: the time that one
+    takes grows hardly faster than its length.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -61,6 +68,7 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
 
     def split(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words_of, ids_of = regex.compile(SPLIT).findall, known.value
+        rank = {token: i for i, token in enumerate(tokens)}
         for part in _slices(parts):
             layouts, rare = [], []
             for text in part.column(1).to_pylist():
@@ -68,7 +76,9 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
                 layout = []
                 for word in words_of(text):
                     ids = ids_of.get(word)
-                    if ids is None:  # the k-th new word stands as -k
+                    if ids is None and len(word) >= LONG:
+                        ids = np.array(merge_long(word.encode(), rank), np.int32).tobytes()
+                    elif ids is None:  # the k-th new word stands as -k
                         ids = np.int32(-new.setdefault(word, len(new) + 1)).tobytes()
                     layout.append(ids)
                 layouts.append(b"".join(layout))
@@ -134,6 +144,36 @@ def merge_table(tokens: list[bytes]) -> np.ndarray:
     return table
 
 
+def merge_long(word: bytes, rank: dict[bytes, int]) -> list[int]:
+    """The ids of one word, whose neighbouring pairs wait in a queue in order of rank."""
+    parts = [word[i : i + 1] for i in range(len(word))]
+    following = list(range(1, len(word) + 1))
+    preceding = list(range(-1, len(word) - 1))
+    queue: list[tuple[int, int, bytes]] = []
+
+    def offer(at: int) -> None:
+        if at >= 0 and following[at] < len(word):
+            merged = parts[at] + parts[following[at]]
+            if merged in rank:
+                heapq.heappush(queue, (rank[merged], at, merged))
+
+    for at in range(len(word)):
+        offer(at)
+    while queue:
+        _, at, merged = heapq.heappop(queue)
+        after = following[at]
+        # A pair may have changed since it was offered; a part taken by its neighbour is empty.
+        if not parts[at] or after >= len(word) or parts[at] + parts[after] != merged:
+            continue
+        parts[at], parts[after] = merged, b""
+        following[at] = following[after]
+        if following[at] < len(word):
+            preceding[following[at]] = at
+        offer(preceding[at])
+        offer(at)
+    return [rank[part] for part in parts if part]
+
+
 def merge_words(words: Column, tokens: list[bytes], merges: np.ndarray) -> Column:
     """The ids of each word of an array of binaries, as an array of arrays."""
     rank = {token: i for i, token in enumerate(tokens)}
@@ -198,7 +238,7 @@ def _merge(word: Column, table: Column) -> Column:
 
 
 def _known_words(texts: DataFrame, tokens: list[bytes], merges: np.ndarray) -> dict[str, bytes]:
-    """Ids of the tokens that are words themselves, and of words frequent in a sample."""
+    """Ids of the tokens that are words themselves, and of the most frequent words."""
     known = {}
     for i, token in enumerate(tokens):
         try:
@@ -213,19 +253,17 @@ def _known_words(texts: DataFrame, tokens: list[bytes], merges: np.ndarray) -> d
             counts = Counter()
             for text in part.column(0).to_pylist():
                 counts.update(words_of(text))
-            rows = [(w, n) for w, n in counts.items() if w not in vocabulary]
+            rows = [(w, n) for w, n in counts.items() if w not in vocabulary and len(w) <= 64]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([w for w, _ in rows], pa.string()), pa.array([n for _, n in rows], pa.int64())], ["word", "n"]
             )
 
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, texts.count()))
     frequent = (
         texts.select("text")
-        .sample(fraction=share, seed=1)
         .mapInArrow(count, "word string, n long")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
-        .where("n > 1 and length(word) <= 64")
+        .where("n > 1")
         .orderBy(F.desc("n"), "word")
         .limit(KNOWN_WORDS)
         .repartition("word")

@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -34,7 +35,7 @@ WORDS = "it's The cat sat on 12 mats and  café 你好\ttoday\n".split(" ")
 @pytest.fixture(scope="module")
 def rows():
     rng = np.random.default_rng(3)
-    texts = [" ".join(rng.choice(WORDS, n)) for n in (1, 5, 30, 200, 3_000)] + [None, "", " \n ", "a" * 300]
+    texts = [" ".join(rng.choice(WORDS, n)) for n in (1, 5, 30, 200, 3_000)] + [None, "", " \n ", "a" * 300, "語" * 2_000]
     texts += [texts[3], texts[3] + " more", "x y " * 40]
     rows = [(i, text, None if i % 5 == 0 else f"s{i % 3}", "clash", "clash") for i, text in enumerate(texts)]
     return [*rows, rows[3], (None, "no id", "s1", None, None)]
@@ -65,6 +66,18 @@ def test_byte_bpe_equals_tiktoken_and_decodes(docs, empty, rows):
     assert byte_bpe.encode(empty, tokens).count() == 0
 
 
+def test_long_words_are_merged_like_short_ones():
+    tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    ranks = {token: i for i, token in enumerate(tokens)}
+    plain = tiktoken.Encoding("plain", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+    rng = np.random.default_rng(6)
+    for text in ["", "a", "a" * 999, "中文沒有空格" * 300, *("".join(rng.choice(list("theanis é"), 400)) for _ in range(20))]:
+        assert byte_bpe.merge_long(text.encode(), ranks) == plain.encode_ordinary(text)
+    start = time.monotonic()
+    assert b"".join(tokens[i] for i in byte_bpe.merge_long(b"thequickbrownfox" * 6_250, ranks)) == b"thequickbrownfox" * 6_250
+    assert time.monotonic() - start < 60
+
+
 def test_token_files_give_back_all_ids_in_order(spark, docs, empty, rows):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = new_run_dir(spark, "test_tokens")
