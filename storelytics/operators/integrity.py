@@ -20,7 +20,7 @@ REFERENCES = [
     ("order_lines", "order_id", "store_orders", "order_id", "missing order"),
     ("order_lines", "product_id", "products", "product_id", "missing product"),
 ]
-STORE_ADDRESS = r"^0x[0-9a-f]{40}$"
+STORE_ADDRESS = r"^0x[0-9a-f]{40}\z"
 
 
 def _value_rules(table: str) -> list[tuple[Column, str]]:

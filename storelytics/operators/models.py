@@ -10,15 +10,16 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelytics.functions.sequences import in_chunks, running
 from storelytics.functions.times import ntz_literal, whole_days_between
 from storelytics.session import materialize
 
 FEATURES = [
     "log_total", "items", "log_quantity", "products", "under_one_unit",
-    "prior_orders", "prior_delivered_share", "created_hour",
+    "prior_orders", "prior_value", "created_hour",
 ]
 
 
@@ -26,24 +27,20 @@ def order_features(store_orders: DataFrame, order_lines: DataFrame) -> DataFrame
     """Per order: basket size, value and the customer's earlier record.
 
     All of it is known when the order is placed. The state of an order's escrow
-    is left out, because a delivery changes it and so gives the answer away.
+    is left out, because a delivery changes it and so gives the answer away. Of
+    earlier orders only the number and the value count: the store doesn't say when
+    they were delivered.
     """
     baskets = order_lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("items"),
         F.sum("quantity").alias("quantity"),
         F.count_distinct("product_id").alias("products"),
     )
-    delivered = (F.col("status") == 2).cast("int")
-    earlier = (
-        Window.partitionBy("customer_email").orderBy("created_at", "order_id").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    o = (
-        store_orders.select("order_id", "customer_email", "status", "total", "created_at")
-        .withColumn("_prior", F.count(F.lit(1)).over(earlier))
-        .withColumn("_prior_delivered", F.sum(delivered).over(earlier))
-        .join(baskets, "order_id", "left")
-    )
-    prior = F.col("_prior")
+    keys, order = ["customer_email"], ["created_at", "order_id"]
+    o = in_chunks(store_orders.select("order_id", "customer_email", "status", "total", "created_at"), keys, order)
+    o = running(o, keys, order, "prior_orders", F.lit(1).cast("long"), F.sum)
+    o = running(o, keys, order, "prior_value", F.coalesce("total", F.lit(0.0)).cast("long"), F.sum)
+    o = o.fillna(0, ["prior_orders", "prior_value"]).join(baskets, "order_id", "left")
     return o.select(
         "order_id", "status", "created_at",
         F.log1p(F.greatest(F.col("total"), F.lit(0.0))).alias("log_total"),
@@ -51,26 +48,29 @@ def order_features(store_orders: DataFrame, order_lines: DataFrame) -> DataFrame
         F.log1p(F.coalesce("quantity", F.lit(0))).alias("log_quantity"),
         F.coalesce("products", F.lit(0)).cast("double").alias("products"),
         (F.abs("total") < 1).cast("double").alias("under_one_unit"),
-        prior.cast("double").alias("prior_orders"),
-        F.when(prior > 0, F.col("_prior_delivered") / prior).otherwise(F.lit(0.5)).alias("prior_delivered_share"),
+        F.col("prior_orders").cast("double").alias("prior_orders"),
+        F.log1p(F.greatest(F.col("prior_value"), F.lit(0))).alias("prior_value"),
         F.hour("created_at").cast("double").alias("created_hour"),
         (F.col("status") == 2).cast("double").alias("label"),
     )
 
 
 def order_completion_model(
-    store_orders: DataFrame, order_lines: DataFrame, maturity_days: int = 14, seed: int = 7
+    store_orders: DataFrame, order_lines: DataFrame, maturity_days: int = 14
 ) -> tuple[DataFrame, float]:
     """Train on settled orders, score open ones; return (scores, held-out AUC).
 
     Settled orders are those created at least ``maturity_days`` before the
-    latest order. Open orders (status 0 or 1) get ``p_delivered``.
+    latest order. The last fifth of them is held out, so the model is judged on a
+    later time than it learned from. Open orders (status 0 or 1) get ``p_delivered``.
     """
     feats = order_features(store_orders, order_lines).cache()
     latest = store_orders.agg(F.max("created_at")).first()[0]
     age = whole_days_between(F.col("created_at"), ntz_literal(latest))
     settled = feats.filter(age >= maturity_days)
-    train, held_out = settled.randomSplit([0.8, 0.2], seed=seed)
+    placed = F.unix_micros(F.col("created_at").cast("timestamp"))
+    split = settled.agg(F.percentile_approx(placed, 0.8)).first()[0] or 0
+    train, held_out = settled.filter(placed <= split), settled.filter(placed > split)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(
         assembler.transform(train)

@@ -36,9 +36,9 @@ def all_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejection_reason_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct requests per log, day and verdict message (null for accepted)."""
+    """Requests per log, day and verdict message (null for accepted). Each request has one verdict."""
     return all_verdicts(spark, root).groupBy("log", F.to_date("ts").alias("day"), "error").agg(
-        F.count_distinct("request_id").alias("requests")
+        F.count(F.lit(1)).alias("requests")
     )
 
 
