@@ -19,7 +19,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +39,11 @@ KNOWN_WORDS = 200_000
 #: Characters of a word from which on it isn't folded.
 LONG = 256
 
-#: Merges lie in one of two slots of a table, each as first << 32 | second << 16 | merged. The
-#: slots are the remainders of SPREAD * (first << 16 | second) by these primes.
-SLOTS, SPREAD = (524_269, 499_979), 40_503
-NO_MERGE = 1 << 20
+#: Cells of the table of merges. Each first token has a place in it, and a pair's cell lies as
+#: many cells behind that as the second token's id: (first + 1) << TAG | merged. Free cells are 0.
+CELLS, TAG = 1 << 18, 17
+#: Bits for a place in a word.
+PLACE = 20
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -103,15 +104,20 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
 
 
 def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
-    """Add ``decoded`` to rows with ``ids``: the tokens' bytes, one after the other."""
+    """Add ``decoded`` to rows with ``ids``: the tokens' bytes, one after the other; none for null ids."""
 
     at = encoded.columns.index("ids")
 
     def join(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = pa.array(tokens, pa.binary())
         for part in _slices(parts):
-            decoded = [b"".join([tokens[i] for i in ids.values.to_numpy()]) for ids in part.column(at)]
-            columns = [*part.columns, pa.array(decoded, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "decoded"])
+            ids = part.column(at)
+            taken = pieces.take(ids.flatten())  # its bytes lie in one buffer
+            _, starts, data = taken.buffers()
+            ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_numpy()])
+            cuts = np.frombuffer(starts, np.int32)[ends] if len(taken) else np.zeros(len(ends), np.int32)
+            decoded = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(cuts), data])
+            yield pa.RecordBatch.from_arrays([*part.columns, decoded], [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(join, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
 
@@ -123,25 +129,27 @@ def _slices(parts: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Rec
             yield part.slice(at, rows)
 
 
-def merge_table(tokens: list[bytes]) -> np.ndarray:
-    """All pairs of tokens that merge to a token, each in one of its two slots."""
+def merge_table(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of tokens that merge to a token: the cells, and each first token's place."""
     rank = {token: i for i, token in enumerate(tokens)}
-    table = np.zeros(SLOTS[0], np.int64)
+    pairs: dict[int, list[tuple[int, int]]] = {}
     for token, merged in rank.items():
         for cut in range(1, len(token)):
-            a, b = rank.get(token[:cut]), rank.get(token[cut:])
-            if a is None or b is None:
-                continue
-            entry, at = a << 32 | b << 16 | merged, (a << 16 | b) * SPREAD % SLOTS[0]
-            for _ in range(500):  # whoever is in the way moves to its other slot
-                entry, table[at] = int(table[at]), entry
-                if not entry:
-                    break
-                first, second = (int(entry >> 16) * SPREAD % slots for slots in SLOTS)
-                at = second if at == first else first
-            else:
-                raise ValueError("the merges don't fit into the table")
-    return table
+            first, second = rank.get(token[:cut]), rank.get(token[cut:])
+            if first is not None and second is not None:
+                pairs.setdefault(first, []).append((second, merged))
+    size = max(CELLS, len(tokens) + 3 * sum(map(len, pairs.values())))
+    cells, places = np.zeros(size, np.int64), np.full(len(tokens) + 1, size, np.int64)
+    random = np.random.default_rng(1)
+    for first, row in sorted(pairs.items(), key=lambda item: -len(item[1])):
+        seconds, merged = np.array(row).T
+        fits = np.empty(0, np.int64)
+        while not len(fits):
+            tried = random.integers(0, size - len(tokens), 64)
+            fits = tried[(cells[tried[:, None] + seconds] == 0).all(axis=1)]
+        places[first] = fits[0]
+        cells[fits[0] + seconds] = first + 1 << TAG | merged
+    return cells, places
 
 
 def merge_long(word: bytes, rank: dict[bytes, int]) -> list[int]:
@@ -174,70 +182,67 @@ def merge_long(word: bytes, rank: dict[bytes, int]) -> list[int]:
     return [rank[part] for part in parts if part]
 
 
-def merge_words(words: Column, tokens: list[bytes], merges: np.ndarray) -> Column:
+def merge_words(words: Column, tokens: list[bytes], merges: tuple[np.ndarray, np.ndarray]) -> Column:
     """The ids of each word of an array of binaries, as an array of arrays."""
     rank = {token: i for i, token in enumerate(tokens)}
-    single = F.lit(",".join(str(rank[bytes([i])]) for i in range(256)))
-    table = F.lit(",".join(map(str, merges.tolist())))
+
+    def numbers(values: Iterable[int], kind: str) -> Column:
+        return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
     literal = F.struct(
-        F.split(table, ",").cast("array<bigint>").alias("merges"), F.split(single, ",").cast("array<int>").alias("bytes")
+        numbers(merges[0], "bigint").alias("cells"),
+        numbers(merges[1], "int").alias("places"),
+        numbers((rank[bytes([i])] for i in range(256)), "int").alias("bytes"),
     )
     # The one-element array names the literal, so that the plan holds it once.
-    return F.transform(F.array(literal), lambda t: F.transform(words, lambda word: _merge(word, t)))[0]
+    return F.transform(F.array(literal), lambda t: F.transform(words, lambda word: _merge(word, t, len(tokens))))[0]
 
 
-def _merge(word: Column, table: Column) -> Column:
-    none = F.lit(NO_MERGE)
+def _merge(word: Column, table: Column, edge: int) -> Column:
+    """Fold the merges over one word. ``edge``, which merges with nothing, stands at both its ends."""
 
     def named(value: Column, use) -> Column:
         """``use(value)``, with the value worked out once."""
         return F.transform(F.array(value), use)[0]
 
     def merged(a: Column, b: Column) -> Column:
-        def find(key: Column) -> Column:
-            first, second = (F.get(table["merges"], (key * SPREAD % slots).cast("int")) for slots in SLOTS)
-            return (
-                F.when(F.shiftright(first, 16) == key, first.bitwiseAND(F.lit(0xFFFF)))
-                .when(F.shiftright(second, 16) == key, second.bitwiseAND(F.lit(0xFFFF)))
-                .otherwise(none)
-                .cast("int")
-            )
+        """The token that two others merge to; null or at least 1 << TAG if there is none."""
+        cell = F.get(table["cells"], F.get(table["places"], a) + b)
+        return cell.bitwiseXOR(F.shiftleft(a.cast("long") + 1, TAG))
 
-        return named(a.cast("long") * 65_536 + b, find)
+    def state_of(ids: Column, ranks: Column) -> Column:
+        # The lowest rank, the leftmost where it comes again, with its place in the bits below PLACE.
+        placed = F.transform(ranks, lambda rank, at: F.shiftleft(rank, PLACE) + at)
+        return F.struct(ids.alias("ids"), ranks.alias("ranks"), F.array_min(placed).alias("best"))
 
     def step(state: Column, _: Column) -> Column:
-        ids, ranks = state["ids"], state["ranks"]
-        return F.when(state["best"] == none, state).otherwise(
-            named(F.array_position(ranks, state["best"]).cast("int"), lambda at: replaced(ids, ranks, state["best"], at))
+        best = F.struct(
+            (state["best"].bitwiseAND(F.lit((1 << PLACE) - 1)) + 1).cast("int").alias("at"),
+            F.shiftright(state["best"], PLACE).cast("int").alias("id"),
         )
+        return F.when(state["best"] < 1 << TAG + PLACE, named(best, lambda x: replaced(state, x["at"], x["id"]))).otherwise(state)
 
-    def replaced(ids: Column, ranks: Column, best: Column, at: Column) -> Column:
+    def replaced(state: Column, at: Column, best: Column) -> Column:
         """Put ``best`` in place of the ids at ``at`` and after it, and rank its new pairs."""
-        before, after = F.get(ids, at - 2), F.get(ids, at + 1)
-        left = F.when(at > 1, F.concat(F.slice(ranks, F.lit(1), at - 2), F.array(merged(before, best)))).otherwise(
-            F.slice(ranks, F.lit(1), F.lit(0))
-        )
-        right = F.when(
-            after.isNotNull(), F.concat(F.array(merged(best, after)), F.slice(ranks, at + 2, F.size(ranks)))
-        ).otherwise(F.slice(ranks, F.lit(1), F.lit(0)))
-        new_ids = F.concat(F.slice(ids, F.lit(1), at - 1), F.array(best), F.slice(ids, at + 2, F.size(ids)))
-        return named(F.concat(left, right), lambda new_ranks: state_of(new_ids, new_ranks))
-
-    def state_of(ids: Column, ranks: Column) -> Column:
-        return F.struct(ids.alias("ids"), ranks.alias("ranks"), F.coalesce(F.array_min(ranks), none).alias("best"))
+        ids, ranks = state["ids"], state["ranks"]
+        pairs = F.array(merged(F.get(ids, at - 2), best), merged(best, F.get(ids, at + 1)))
+        new_ranks = F.flatten(F.array(F.slice(ranks, F.lit(1), at - 2), pairs, F.slice(ranks, at + 2, F.size(ranks))))
+        new_ids = F.flatten(F.array(F.slice(ids, F.lit(1), at - 1), F.array(best), F.slice(ids, at + 2, F.size(ids))))
+        return named(new_ranks, lambda ranks: state_of(new_ids, ranks))
 
     octets = F.split(F.decode(word, "ISO-8859-1"), "")
-    start = F.transform(octets, lambda c: F.get(table["bytes"], F.ascii(c)))
+    ids = F.transform(octets, lambda c: F.get(table["bytes"], F.ascii(c)))
+    ends = F.array(F.lit(edge))
 
     def fold(ids: Column) -> Column:
-        pairs = F.zip_with(F.slice(ids, F.lit(1), F.size(ids) - 1), F.slice(ids, F.lit(2), F.size(ids)), merged)
+        pairs = F.zip_with(ids, F.slice(ids, F.lit(2), F.size(ids)), merged)
         first = named(pairs, lambda ranks: state_of(ids, ranks))
-        return F.aggregate(ids, first, step, lambda state: state["ids"])
+        return F.aggregate(ids, first, step, lambda state: F.slice(state["ids"], F.lit(2), F.size(state["ids"]) - 2))
 
-    return named(start, fold)
+    return named(F.concat(ends, ids, ends), fold)
 
 
-def _known_words(texts: DataFrame, tokens: list[bytes], merges: np.ndarray) -> dict[str, bytes]:
+def _known_words(texts: DataFrame, tokens: list[bytes], merges: tuple[np.ndarray, np.ndarray]) -> dict[str, bytes]:
     """Ids of the tokens that are words themselves, and of words frequent in a sample."""
     known = {}
     for i, token in enumerate(tokens):
@@ -271,8 +276,10 @@ def _known_words(texts: DataFrame, tokens: list[bytes], merges: np.ndarray) -> d
         .repartition("word")
         .select("word", merge_words(F.array(F.encode("word", "UTF-8")), tokens, merges)[0].alias("ids"))
     )
-    rows = frequent.toArrow()
-    known.update(zip(rows.column("word").to_pylist(), (np.array(ids, np.int32).tobytes() for ids in rows.column("ids").to_pylist())))
+    for part in frequent.toArrow().to_batches():
+        ids = part.column(1)
+        ends, data = 4 * ids.offsets.to_numpy(), ids.values.to_numpy().tobytes()
+        known.update(zip(part.column(0).to_pylist(), (data[a:b] for a, b in zip(ends, ends[1:]))))
     return known
 
 
