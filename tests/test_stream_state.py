@@ -9,6 +9,7 @@ from storelytics.streaming import jobs
 
 JOBS = [
     jobs.live_delivery_queue,
+    jobs.order_lifecycle_stream,
 ]
 
 
