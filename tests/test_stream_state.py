@@ -10,6 +10,7 @@ from storelytics.streaming import jobs
 
 JOBS = [
     jobs.live_delivery_queue,
+    jobs.order_state_from_checkpoint,
     jobs.live_product_statistics,
     jobs.order_lifecycle_stream,
 ]
