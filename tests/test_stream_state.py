@@ -9,6 +9,7 @@ import pytest
 from storelytics.streaming import jobs
 
 JOBS = [
+    jobs.account_requests_stream,
     jobs.live_delivery_queue,
     jobs.order_state_from_checkpoint,
     jobs.live_product_statistics,
