@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelytics.session import spread
 from storelytics.sources.store import table_path, write_tables
 
 PIECE = 3
@@ -54,12 +55,16 @@ def search(spark: SparkSession, path: str, terms: DataFrame) -> DataFrame:
         .groupBy("term", "wanted")
         .agg(F.min_by("piece", F.coalesce("products", F.lit(0))).alias("piece"))
     )
-    pattern = F.concat(F.lit("%"), F.replace("wanted", F.lit("\\"), F.lit("\\\\")), F.lit("%"))
-    wild = F.col("wanted").rlike("[%_]")
+    # A pattern is only matched with names that hold its longest part without wildcards; without any, that part is the term.
+    longest = F.aggregate(literal, F.lit(""), lambda found, run: F.when(F.length(run) > F.length(found), run).otherwise(found))
+    patterns = rarest.select(
+        "piece", "term", longest.alias("longest"), F.col("wanted").rlike("[%_]").alias("wild"),
+        F.concat(F.lit("%"), F.replace("wanted", F.lit("\\"), F.lit("\\\\")), F.lit("%")).alias("pattern"),
+    )
+    found = spread(pieces.join(rarest.select("piece").distinct(), "piece", "left_semi"), "product_id")
     return (
-        rarest.join(pieces, "piece")
-        .join(names, "product_id")
-        .withColumn("pattern", pattern)
-        .where(F.when(wild, F.expr("name like pattern")).otherwise(F.contains("name", "wanted")))
+        found.join(names, "product_id")
+        .join(patterns, "piece")
+        .where(F.contains("name", "longest") & (~F.col("wild") | F.expr("name like pattern")))
         .select("term", "product_id")
     )
