@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelytics.schema import STATUS_DELIVERED
+from storelytics.session import spread
 
 
 def unsold_products(products: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -61,8 +62,8 @@ def category_revenue(
     """Delivered revenue (current prices) and distinct delivered orders per category.
 
     Quantity is aggregated per product before it fans out over links;
-    distinct orders need (category, order) pairs, de-duplicated with a
-    partial aggregate.
+    distinct orders need (category, order) pairs. These are spread
+    before they are de-duplicated, so no task holds those of a whole file.
     """
     revenue_by_product = _delivered_quantity_by_product(order_lines, store_orders).join(
         products.select("product_id", "price"), "product_id"
@@ -74,11 +75,9 @@ def category_revenue(
         .groupBy("category_id")
         .agg(F.sum("revenue").alias("revenue"))
     )
-    orders_by_product = lines.select("product_id", "order_id").distinct()
+    pairs = links.distinct().join(lines.select("product_id", "order_id"), "product_id").select("category_id", "order_id")
     orders = (
-        links.distinct()
-        .join(orders_by_product, "product_id")
-        .select("category_id", "order_id")
+        spread(pairs, "category_id", "order_id")
         .distinct()
         .groupBy("category_id")
         .agg(F.count(F.lit(1)).alias("orders"))
@@ -125,11 +124,15 @@ def top_products_by_revenue(
 
 
 def daily_product_demand(order_lines: DataFrame, store_orders: DataFrame) -> DataFrame:
-    """Per product and order day: ordered, delivered and distinct orders."""
+    """Per product and order day: ordered, delivered and distinct orders.
+
+    Lines are spread by product and order before they are grouped, so no task holds the
+    groups of a whole file.
+    """
     lines = order_lines.select("order_id", "product_id", "quantity").join(
         store_orders.select("order_id", "status", F.to_date("created_at").alias("day")), "order_id"
     )
-    per_order = lines.groupBy("product_id", "day", "order_id").agg(
+    per_order = spread(lines, "product_id", "order_id").groupBy("product_id", "day", "order_id").agg(
         F.sum("quantity").alias("q"),
         F.sum(F.when(F.col("status") == F.lit(STATUS_DELIVERED), F.col("quantity")).otherwise(0)).alias("d"),
     )
@@ -141,12 +144,13 @@ def daily_product_demand(order_lines: DataFrame, store_orders: DataFrame) -> Dat
 
 
 def repeat_purchase_products(order_lines: DataFrame, store_orders: DataFrame) -> DataFrame:
-    """Per product: distinct buyers and buyers with it in two or more orders."""
-    pairs = (
-        order_lines.select("order_id", "product_id")
-        .join(store_orders.select("order_id", "customer_email"), "order_id")
-        .distinct()
-    )
+    """Per product: distinct buyers and buyers with it in two or more orders.
+
+    Purchases are spread by product and customer before they are grouped, so no
+    task holds the groups of a whole file.
+    """
+    bought = order_lines.select("order_id", "product_id").join(store_orders.select("order_id", "customer_email"), "order_id")
+    pairs = spread(bought, "product_id", "customer_email").distinct()
     per_buyer = pairs.groupBy("product_id", "customer_email").agg(F.count(F.lit(1)).alias("orders"))
     return (
         per_buyer.groupBy("product_id")

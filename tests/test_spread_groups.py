@@ -17,3 +17,13 @@ def test_names_are_compared_in_all_tasks(spark, sf001, scratch):
     path = f"{tempfile.mkdtemp(dir=scratch)}/index"
     search_index.write_index(*(read_table(spark, sf001, name) for name in ("products", "product_categories", "categories")), path)
     assert deals_evenly(search_index.search(spark, path, spark.createDataFrame([("anvil",)], "term string")))
+
+
+REPORTS = [
+    store_reports.category_revenue,
+]
+
+
+@pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
+def test_reports_group_in_all_tasks(spark, sf001, report):
+    assert deals_evenly(report(spark, sf001))
