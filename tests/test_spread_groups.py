@@ -22,6 +22,7 @@ def test_names_are_compared_in_all_tasks(spark, sf001, scratch):
 REPORTS = [
     store_reports.category_revenue,
     store_reports.daily_product_demand,
+    store_reports.repeat_purchase_products,
 ]
 
 
