@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from storelytics.operators import recommendations
 from storelytics.operators.recommendations import recommend
 from storelytics.plans import model_jobs
 from storelytics.sources.store import read_store, table_path
@@ -60,3 +61,22 @@ def test_small_stores(tables):
     # One order, and fewer products than asked for.
     one = recommend(orders.where("order_id = 0"), lines, products.where("product_id < 4")).suggested.collect()
     assert [(row["rank"], row.product_id) for row in sorted(one, key=lambda r: r["rank"])] == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_candidates_are_not_stored_and_reach_beyond_the_near_products(tables, monkeypatch):
+    orders, lines, products = tables
+    stored = []
+
+    def counted(df, keep=recommendations.materialize):
+        stored.append(keep(df))
+        return stored[-1]
+
+    monkeypatch.setattr(recommendations, "materialize", counted)
+    bought = recommendations.baskets(orders, lines, orders.agg({"created_at": "max"}).first()[0])
+    found = []
+    for near in (10_000, 5):
+        monkeypatch.setattr(recommendations, "NEAR", near)
+        rows = recommendations.candidates(bought, products, 1).select("customer_email", "product_id", "buyers", "taken").collect()
+        found.append(sorted(map(tuple, rows)))
+    assert found[0] == found[1]
+    assert len(found[0]) > 1000 > lines.count() >= max(table.count() for table in stored)
