@@ -48,6 +48,22 @@ def apply_changes(old: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(changes.where("change <> 'deleted'").select(F.col("key").alias(key), *[f"new.{c}" for c in others]))
 
 
+def checksum(table: DataFrame) -> tuple:
+    """The number of rows and two sums of their 64-bit hashes: the same for equal tables, in any order of rows.
+
+    No row is moved for it.
+    """
+    # A hash passes over nulls, so it is also told where they are.
+    values = [value for name in table.columns for value in (F.col(name).isNull(), F.col(name))]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")) for seed in (1, 2)]
+    return tuple(table.agg(F.count(F.lit(1)), *sums).first())
+
+
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether no row differs. Rows are compared one by one only if the checksums differ."""
+    return checksum(one) == checksum(other.select(one.columns)) or row_changes(one, other).isEmpty()
+
+
 def count_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row: rows_before, added, removed, changed, rows_after."""
     before, after = F.col("old").isNotNull(), F.col("new").isNotNull()

@@ -114,6 +114,6 @@ def sync_snapshot(spark: SparkSession, old: dict[str, DataFrame], new: dict[str,
     update_copy(spark, old, f"{path}/changes", f"{path}/copy")
     for name, table in new.items():
         copy = spark.read.parquet(table_path(f"{path}/copy", name))
-        if not changes.row_changes(copy, table).isEmpty():
+        if not changes.same_rows(copy, table):
             raise ValueError(f"The updated copy of {name} differs from the new snapshot.")
     return read_changes(spark, list(old), f"{path}/changes")

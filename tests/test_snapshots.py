@@ -91,3 +91,12 @@ def test_changes_bring_an_old_copy_up_to_date(spark):
     updated = changes.apply_changes(old, changes.row_changes(old, new))
     assert sorted(map(tuple, updated.collect()), key=str) == sorted(map(tuple, new.collect()), key=str)
     assert tuple(changes.count_changes(old, new).first()) == (5, 1, 1, 3, 5)
+
+
+def test_equal_tables_are_told_by_their_checksums(spark, monkeypatch):
+    schema = "id long, a string, b string"
+    rows = [(1, "x", None), (2, None, "x"), (3, "", "y")]
+    table, turned = spark.createDataFrame(rows, schema), spark.createDataFrame(rows[::-1], schema)
+    assert not changes.same_rows(table, spark.createDataFrame([(1, None, "x"), *rows[1:]], schema))
+    monkeypatch.setattr(changes, "row_changes", None)  # equal tables need no comparison row by row
+    assert changes.same_rows(table, turned)
