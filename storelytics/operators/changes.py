@@ -5,8 +5,9 @@ A table's first column is its key: never null, and no value twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -64,8 +65,29 @@ def same_rows(one: DataFrame, other: DataFrame) -> bool:
     return checksum(one) == checksum(other.select(one.columns)) or row_changes(one, other).isEmpty()
 
 
+def _without_texts(table: DataFrame) -> DataFrame:
+    """``key``, the other columns that are no texts, and 128 bits of hashes in place of all texts.
+
+    The texts of a table take most of the room in a shuffle. Equal rows stay equal, and
+    a null key stays null.
+    """
+    key, *others = table.columns
+    texts = [f.name for f in table.schema.fields if isinstance(f.dataType, StringType)]
+
+    def digest(columns: list[str]) -> Column:
+        # A hash passes over nulls, so it is also told where they are.
+        values = [value for name in columns for value in (F.col(name).isNull(), F.col(name))]
+        return F.struct(*[F.xxhash64(F.lit(seed), *values).alias(f"hash_{seed}") for seed in (1, 2)])
+
+    columns = [F.when(F.col(key).isNotNull(), digest([key])).alias(key) if key in texts else F.col(key)]
+    columns += [F.col(name) for name in others if name not in texts]
+    hashed = [name for name in others if name in texts]
+    return table.select(*columns, *([digest(hashed).alias("_texts")] if hashed else []))
+
+
 def count_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row: rows_before, added, removed, changed, rows_after."""
+    old, new = _without_texts(old), _without_texts(new.select(old.columns))
     before, after = F.col("old").isNotNull(), F.col("new").isNotNull()
     differs = F.lit(False)
     for column in old.columns[1:]:

@@ -162,11 +162,17 @@ def place_orders(
 
 
 def current_owner_address(store_orders: DataFrame, escrows: DataFrame) -> str | None:
-    """The owner address of the most recently created order's escrow."""
+    """The owner address of the most recently created order's escrow. Orders without an escrow don't count."""
+    age = F.struct("created_at", "order_id")
+    newest = store_orders.where("escrow_id is not null").agg(F.max_by("escrow_id", age)).first()[0]
+    found = escrows.where(F.col("escrow_id") == newest).select("owner_address").take(1)
+    if found or newest is None:
+        return found[0][0] if found else None
+    # The newest order's escrow is missing, so look for the newest one that has its escrow.
     row = (
         store_orders.select("escrow_id", "created_at", "order_id")
         .join(escrows.select("escrow_id", "owner_address"), "escrow_id")
-        .agg(F.max_by("owner_address", F.struct("created_at", "order_id")))
+        .agg(F.max_by("owner_address", age))
         .first()
     )
     return row[0] if row else None

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelytics.operators import changes
+from storelytics.operators.order_intake import current_owner_address
 from storelytics.plans import snapshot_jobs
 from storelytics.plans.sql import reference_sql
 from storelytics.session import new_run_dir
@@ -100,3 +101,22 @@ def test_equal_tables_are_told_by_their_checksums(spark, monkeypatch):
     assert not changes.same_rows(table, spark.createDataFrame([(1, None, "x"), *rows[1:]], schema))
     monkeypatch.setattr(changes, "row_changes", None)  # equal tables need no comparison row by row
     assert changes.same_rows(table, turned)
+
+
+def test_changes_are_counted_without_moving_texts(spark, monkeypatch):
+    compared, side_by_side = [], changes._side_by_side
+    monkeypatch.setattr(changes, "_side_by_side", lambda *tables: compared.extend(tables) or side_by_side(*tables))
+    schema = "id string, a string, b string, n long"
+    old = spark.createDataFrame([("1", "x", None, 1), ("2", "x", "y", 2), ("3", "", "y", 3), (None, "x", "y", 4)], schema)
+    new = spark.createDataFrame([("1", None, "x", 1), ("2", "x", "y", 2), ("3", None, "y", 3), ("4", "x", "y", 4)], schema)
+    assert tuple(changes.count_changes(old, new).first()) == (4, 1, 1, 2, 4)
+    assert len(compared) == 2 and "string" not in str([table.dtypes for table in compared])
+
+
+def test_the_newest_orders_owner_is_found_without_joining_tables(spark, monkeypatch):
+    orders = spark.createDataFrame([(1, 5, "a"), (2, 7, "b"), (3, 7, None)], "order_id long, created_at long, escrow_id string")
+    escrows = spark.createDataFrame([("a", "first"), ("b", "second")], "escrow_id string, owner_address string")
+    assert current_owner_address(orders, escrows.where("escrow_id = 'a'")) == "first"
+    assert current_owner_address(orders.limit(0), escrows) is None
+    monkeypatch.setattr(type(orders), "join", None)
+    assert current_owner_address(orders, escrows) == "second"
