@@ -84,23 +84,21 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
                     layout.append(ids)
                 layouts.append(b"".join(layout))
                 rare.append([w.encode() for w in new])
+            runs, new_words = _runs(layouts)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(layouts, pa.binary()), pa.array(rare, pa.list_(pa.binary()))],
-                ["doc_id", "layout", "words"],
+                [part.column(0), runs, new_words, pa.array(rare, pa.list_(pa.binary()))], ["doc_id", "runs", "new", "words"]
             )
 
-    def join(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(parts):
-            ids = [_unpack(layout, new) for layout, new in zip(part.column(1).to_pylist(), part.column(2).to_pylist())]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            values = pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(ends, values)], ["doc_id", "ids"])
-
-    return (
-        texts.mapInArrow(split, f"doc_id {id_type}, layout binary, words array<binary>")
-        .select("doc_id", "layout", merge_words(F.col("words"), tokens, merges).alias("merged"))
-        .mapInArrow(join, f"doc_id {id_type}, ids array<int>")
-    )
+    def joined(merged: Column) -> Column:
+        """Each run of known ids with the ids of the new word behind it; the last run has none."""
+        none = F.array().cast("array<int>")
+        pieces = F.zip_with("runs", "new", lambda run, k: F.array(run, F.coalesce(F.get(merged, k), none)))
+        return F.flatten(F.flatten(pieces))
+
+    merged = merge_words(F.col("words"), tokens, merges)
+    return texts.mapInArrow(
+        split, f"doc_id {id_type}, runs array<array<int>>, new array<int>, words array<binary>"
+    ).select("doc_id", F.transform(F.array(merged), joined)[0].alias("ids"))  # merged once, for all runs
 
 
 def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
@@ -283,16 +281,18 @@ def _known_words(texts: DataFrame, tokens: list[bytes], merges: tuple[np.ndarray
     return known
 
 
-def _unpack(layout: bytes, merged: list[list[int]]) -> np.ndarray:
-    """The layout's ids, with the ids of new words in their places."""
-    flat = np.frombuffer(layout, np.int32)
-    if not merged:
-        return flat
+def _runs(layouts: list[bytes]) -> tuple[pa.Array, pa.Array]:
+    """Each layout's runs of ids between new words, and which new word follows each run but the last."""
+    flat = np.frombuffer(b"".join(layouts), np.int32)
+    ends = np.cumsum([len(layout) // 4 for layout in layouts])
     gaps = np.nonzero(flat < 0)[0]
-    which = -flat[gaps] - 1
-    lengths = np.array([len(ids) for ids in merged])
-    repeats = np.ones(len(flat), np.int64)
-    repeats[gaps] = lengths[which]
-    ids = np.repeat(flat, repeats)
-    ids[ids < 0] = np.concatenate([merged[k] for k in which.tolist()])
-    return ids
+    gaps_before = np.searchsorted(gaps, ends)  # in all layouts up to each
+    # A run ends at a gap or with its layout, which comes before a gap at the next one's start.
+    order = np.argsort(np.concatenate([2 * gaps + 1, 2 * ends]), kind="stable")
+    run_ends = np.concatenate([gaps - np.arange(len(gaps)), ends - gaps_before])[order]
+
+    def lists(ends: np.ndarray, values: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), values)
+
+    runs = lists(run_ends, pa.array(flat[flat >= 0]))
+    return lists(gaps_before + np.arange(1, len(layouts) + 1), runs), lists(gaps_before, pa.array(-flat[gaps] - 1))

@@ -66,6 +66,12 @@ def test_byte_bpe_equals_tiktoken_and_decodes(docs, empty, rows):
     assert byte_bpe.encode(empty, tokens).count() == 0
 
 
+def test_texts_pass_through_python_once_to_be_encoded(docs):
+    tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    plan = byte_bpe.encode(docs, tokens)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1  # each such step keeps processes of its own beside every task
+
+
 def test_long_words_are_merged_like_short_ones():
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     ranks = {token: i for i, token in enumerate(tokens)}
