statistics_over_time: move the changes of a name once for all its figures

Symptom: statistics_over_time shuffled far more than it read, because every running figure and the end of each stretch of time moved all changes again.
Evidence: 629 MB of shuffle written and 670 MB read over 0.07 GB of input; 1,079 CPU seconds a GB; 0.59 GB of disk.
Fix: Changes are cut into chunks once. Both running sums and the next moment are windows over the same chunks, so they share one shuffle and one sort; equal moments of a name are added up where they already lie. Order gaps per customer find the previous order in the same way.
Effect: at 1 GB of input CPU 1348 -> 1346 s, shuffle 6.06 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.20 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 795 -> 795 MB; at 6 GB of input CPU 5461 -> 3673 s, shuffle 40.20 -> 26.67 GB, spill 0.48 -> 0.41 GB, read 8.13 -> 7.21 GB, longest task 57 -> 27 s, peak JVM execution memory of a task 1557 -> 1510 MB; with hot keys, at 1 GB of input CPU 1390 -> 994 s, shuffle 5.09 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.08 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 712 -> 712 MB.

@@ -1,18 +1,18 @@
 """Per-key sequences without per-key windows.
 
 A window partitioned by a key sends every row of that key to one task, so a
-key holding a third of the rows stalls the job. Here rows get a dense global
-position in (key, order) order from a range partitioning, which Spark
-balances by sampling and which splits a hot key across many partitions. The
-preceding row of the same key is then found by an equi-join on position - 1,
-whose keys are unique and evenly spread.
+key holding a third of the rows stalls the job. Here rows are cut into chunks
+of their (key, order) sequence by a range partitioning, which Spark balances by
+sampling and which splits a hot key across many chunks. Windows work inside a
+chunk. What a key's other chunks add is worked out from one row per chunk and
+key, and only for keys that may go on in another chunk.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from storelytics.functions.ids import with_sequential_ids
@@ -24,76 +24,85 @@ def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], pos_
     return with_sequential_ids(df, [*keys, *order], pos_col, 0)
 
 
+def in_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
+    """``df`` cut into even chunks of its (keys, order) sequence, ready for the functions below.
+
+    Adds ``_chunk``, and ``_edge`` for rows whose key may go on in another chunk:
+    those of the first and the last key of each chunk. With ``sums``, rows alike in
+    keys and order become one that holds the sums of these columns. Such rows lie in
+    one chunk, so they aren't moved for it.
+    """
+    ranged = df.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id())
+    if sums:
+        ranged = ranged.groupBy("_chunk", *keys, *order).agg(*[F.sum(c).alias(c) for c in sums])
+    chunked = materialize(ranged)
+    key = F.struct(*keys)
+    ends = chunked.groupBy("_chunk").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    return (
+        chunked.join(F.broadcast(ends), "_chunk")  # a row per chunk
+        .withColumn("_edge", (key == F.col("_first")) | (key == F.col("_last")))
+        .drop("_first", "_last")
+    )
+
+
 def with_previous(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Sequence[str],
-    prefix: str = "prev_",
+    chunks: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], prefix: str = "prev_"
 ) -> DataFrame:
     """Add ``prefix + v`` for each of ``values``: the value on the preceding row
     of the same key in ``order``; null on a key's first row."""
-    return _with_neighbour(df, keys, order, values, prefix, -1)
+    return _with_neighbour(chunks, keys, order, values, prefix, F.lag, F.max_by)
 
 
 def with_next(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], prefix: str = "next_"
+    chunks: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], prefix: str = "next_"
 ) -> DataFrame:
     """Like ``with_previous``, with the values of the following row; null on a key's last row."""
-    return _with_neighbour(df, keys, order, values, prefix, 1)
+    return _with_neighbour(chunks, keys, order, values, prefix, F.lead, F.min_by)
 
 
 def _with_neighbour(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], prefix: str, distance: int
+    chunks: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], prefix: str,
+    neighbour: Callable[..., Column], nearest: Callable[..., Column],
 ) -> DataFrame:
-    positioned = with_position(df, keys, order)
-    neighbours = positioned.select(
-        (F.col("_pos") - F.lit(distance)).alias("_pos"),
-        *[F.col(k).alias(f"_other_key_{i}") for i, k in enumerate(keys)],
-        *[F.col(v).alias(prefix + v) for v in values],
-    )
-    same_key = None
-    for i, k in enumerate(keys):
-        cond = F.col(k).eqNullSafe(F.col(f"_other_key_{i}"))
-        same_key = cond if same_key is None else same_key & cond
-    joined = positioned.join(neighbours, "_pos", "left")
-    return joined.select(
-        *[F.col(c) for c in df.columns],
-        *[F.when(same_key, F.col(prefix + v)).alias(prefix + v) for v in values],
-    )
-
-
-def in_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """``df`` cut into even chunks of its (keys, order) sequence, ready for ``running``.
-
-    Adds ``_chunk``, and ``_edge`` for rows whose key may go on in another chunk:
-    those of the first and the last key of each chunk.
-    """
-    chunked = materialize(df.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id()))
-    key = F.struct(*keys)
-    ends = chunked.groupBy("_chunk").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
-    return (
-        chunked.join(F.broadcast(ends), "_chunk")  # a row per chunk
-        .withColumn("_edge", (key == F.col("_first")) | (key == F.col("_last")))
-        .drop("_first", "_last")
-    )
+    row = F.struct(*values)
+    in_chunk = Window.partitionBy("_chunk", *keys).orderBy(*order)
+    # A key's row in another chunk that is the nearest to this chunk.
+    ends = _edge_groups(chunks, keys).agg(nearest(row, F.struct(*order)).alias("_end"))
+    carried = ends.withColumn("_carried", neighbour("_end").over(Window.partitionBy("_key").orderBy("_chunk"))).drop("_end")
+    found = _with_carried(chunks.withColumn("_own", neighbour(row).over(in_chunk)), keys, carried)
+    near = F.coalesce("_own", "_carried")
+    return found.select(*chunks.columns, *[near[v].alias(prefix + v) for v in values])
 
 
 def running(
-    chunks: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: Column, total: Callable[[Column], Column]
+    chunks: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, Column], total: Callable[[Column], Column]
 ) -> DataFrame:
-    """Add ``name``: the ``total`` of ``value`` over all earlier rows of the same key; null on its first.
+    """Add, per name in ``values``, the ``total`` of its value over all earlier rows of the same key; null on its first.
 
     ``total`` is ``F.sum`` or ``F.max``. Chunks are worked on apart, and each gets what
     the key's earlier chunks came to, so a key's rows are never gathered in one task.
+    ``chunks`` are read twice.
     """
     earlier = (Window.unboundedPreceding, -1)
     in_chunk = Window.partitionBy("_chunk", *keys).orderBy(*order).rowsBetween(*earlier)
-    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(*earlier)
-    # At most two keys of each chunk.
-    carried = chunks.where("_edge").groupBy("_chunk", *keys).agg(total(value).alias("_total"))
-    carried = carried.select("_chunk", *keys, total(F.col("_total")).over(before).alias("_carried"))
-    found = chunks.withColumn("_own", total(value).over(in_chunk)).join(F.broadcast(carried), ["_chunk", *keys], "left")
-    both = F.array_compact(F.array("_own", "_carried"))
-    joined = F.array_max(both) if total is F.max else F.when(F.size(both) > 0, F.aggregate(both, F.lit(0).cast("long"), lambda a, b: a + b))
-    return materialize(found.withColumn(name, joined).drop("_own", "_carried"))
+    before = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(*earlier)
+    totals = _edge_groups(chunks, keys).agg(*[total(value).alias(name) for name, value in values.items()])
+    carried = totals.select("_chunk", "_key", F.struct(*[total(F.col(name)).over(before).alias(name) for name in values]).alias("_carried"))
+    own = F.struct(*[total(value).over(in_chunk).alias(name) for name, value in values.items()])
+    found = _with_carried(chunks.withColumn("_own", own), keys, carried)
+
+    def both(name: str) -> Column:
+        here, elsewhere = F.col(f"_own.{name}"), F.col(f"_carried.{name}")
+        return F.greatest(here, elsewhere) if total is F.max else F.coalesce(here + elsewhere, here, elsewhere)
+
+    return found.select(*chunks.columns, *[both(name).alias(name) for name in values])
+
+
+def _edge_groups(chunks: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """The rows of keys that may go on in another chunk, by ``_chunk`` and ``_key``: at most two groups a chunk."""
+    return chunks.where("_edge").groupBy("_chunk", F.struct(*keys).alias("_key"))
+
+
+def _with_carried(rows: DataFrame, keys: Sequence[str], carried: DataFrame) -> DataFrame:
+    """``rows`` with ``_carried`` of their chunk and key. Inside a struct, null keys are equal."""
+    return rows.withColumn("_key", F.struct(*keys)).join(F.broadcast(carried), ["_chunk", "_key"], "left")

@@ -85,12 +85,13 @@ def _replay(requests: DataFrame, given: DataFrame) -> DataFrame:
         F.when(deletes, -1).otherwise(0).cast("long").alias("change"),
         F.when(signs_up, 1).otherwise(0).cast("long").alias("least"),
     ).fillna(0, ["at_first"])
-    rows = running(in_chunks(rows, keys, order), keys, order, "changed", F.col("change"), F.sum).fillna(0, ["changed"])
+    # Each step reads the one before it twice.
+    rows = materialize(running(in_chunks(rows, keys, order), keys, order, {"changed": F.col("change")}, F.sum)).fillna(0, ["changed"])
     lifted = F.col("least") - F.col("changed") - F.col("change")
-    rows = running(rows, keys, order, "lifted", lifted, F.max)
+    rows = materialize(running(rows, keys, order, {"lifted": lifted}, F.max))
     rows = rows.withColumn("accounts", F.col("changed") + F.greatest("at_first", "lifted"))
     newest = F.when(signs_up & (F.col("accounts") == 0), F.struct("request_id", "credential"))
-    rows = running(rows, keys, order, "newest", newest, F.max)
+    rows = running(rows, keys, order, {"newest": newest}, F.max)
 
     # Until the first accepted sign-up, the accounts left are the last ones of those given.
     owned = given.groupBy("key", "credential").agg(F.max("nth").alias("last_owned"))

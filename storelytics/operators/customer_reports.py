@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelytics.functions.sequences import with_previous
+from storelytics.functions.sequences import in_chunks, with_previous
 from storelytics.functions.times import days_between, ntz_literal
 from storelytics.schema import ROLE_CUSTOMER, STATUS_DELIVERED
 
@@ -36,8 +36,9 @@ def customer_order_gaps(store_orders: DataFrame) -> DataFrame:
     The mean of consecutive gaps is (last - first) / (orders - 1); the longest
     needs each order's predecessor, found without a per-customer window.
     """
-    orders = store_orders.select("customer_email", "created_at", "order_id")
-    with_prev = with_previous(orders, ["customer_email"], ["created_at", "order_id"], ["created_at"])
+    keys, order = ["customer_email"], ["created_at", "order_id"]
+    orders = in_chunks(store_orders.select(*keys, *order), keys, order)
+    with_prev = with_previous(orders, keys, order, ["created_at"])
     gaps = with_prev.select(
         "customer_email", "created_at", days_between(F.col("prev_created_at"), F.col("created_at")).alias("gap")
     )

@@ -38,8 +38,8 @@ def order_features(store_orders: DataFrame, order_lines: DataFrame) -> DataFrame
     )
     keys, order = ["customer_email"], ["created_at", "order_id"]
     o = in_chunks(store_orders.select("order_id", "customer_email", "status", "total", "created_at"), keys, order)
-    o = running(o, keys, order, "prior_orders", F.lit(1).cast("long"), F.sum)
-    o = running(o, keys, order, "prior_value", F.coalesce("total", F.lit(0.0)).cast("long"), F.sum)
+    o = materialize(running(o, keys, order, {"prior_orders": F.lit(1).cast("long")}, F.sum))
+    o = materialize(running(o, keys, order, {"prior_value": F.coalesce("total", F.lit(0.0)).cast("long")}, F.sum))
     o = o.fillna(0, ["prior_orders", "prior_value"]).join(baskets, "order_id", "left")
     return o.select(
         "order_id", "status", "created_at",

@@ -45,16 +45,15 @@ def product_history(products: DataFrame, order_lines: DataFrame, spans: DataFram
         .groupBy("product_id", "at")
         .agg(*totals)
         .join(products.select("product_id", "name"), "product_id")
-        .groupBy("name", "at")
-        .agg(F.sum("sold_change").alias("sold_change"), F.sum("waiting_change").alias("waiting_change"))
-        .where("sold_change <> 0 or waiting_change <> 0")
+        .select("name", "at", "sold_change", "waiting_change")
     )
-    rows = in_chunks(changes, ["name"], ["at"])
-    for figure in ("sold", "waiting"):
-        change = F.col(f"{figure}_change")
-        rows = running(rows, ["name"], ["at"], figure, change, F.sum).withColumn(figure, F.coalesce(figure, F.lit(0)) + change)
-    return with_next(rows.select("name", "at", "sold", "waiting"), ["name"], ["at"], ["at"]).select(
-        "name", F.col("at").alias("valid_from"), F.col("next_at").alias("valid_to"), "sold", "waiting"
+    keys, order = ["name"], ["at"]
+    rows = in_chunks(changes, keys, order, ["sold_change", "waiting_change"]).where("sold_change <> 0 or waiting_change <> 0")
+    before = {"sold": F.col("sold_change"), "waiting": F.col("waiting_change")}
+    rows = running(with_next(rows, keys, order, ["at"]), keys, order, before, F.sum).fillna(0, ["sold", "waiting"])
+    return rows.select(
+        "name", F.col("at").alias("valid_from"), F.col("next_at").alias("valid_to"),
+        (F.col("sold") + F.col("sold_change")).alias("sold"), (F.col("waiting") + F.col("waiting_change")).alias("waiting"),
     )
 
 
