@@ -37,11 +37,11 @@ def _item_id_ok(v: Column) -> Column:
 def parse_order_bodies(requests: DataFrame) -> DataFrame:
     """Add ``items`` (array of VARIANT or null), ``requests_ok`` and ``address``."""
     v = J.parse(F.col("body"))
-    reqs = J.field(v, "$.requests")
+    items = F.try_variant_get(v, "$.requests", "array<variant>")  # null for anything but an array
     return requests.select(
         "*",
-        F.when(J.is_array(reqs), F.try_variant_get(v, "$.requests", "array<variant>")).alias("items"),
-        J.is_array(reqs).alias("requests_ok"),
+        items.alias("items"),
+        items.isNotNull().alias("requests_ok"),
         F.try_variant_get(v, "$.address", "string").alias("address"),
     )
 
@@ -49,9 +49,8 @@ def parse_order_bodies(requests: DataFrame) -> DataFrame:
 def judge_items(parsed: DataFrame, products: DataFrame) -> DataFrame:
     """Per request with an item list: the first failing item's message, the
     item count and the left-to-right total of the items."""
-    items = parsed.filter(F.col("requests_ok")).select(
-        "request_id", F.posexplode("items").alias("pos", "item")
-    )
+    # The outer form: Spark puts filters on the list before the inner one, and each parses the body again.
+    items = parsed.select("request_id", F.posexplode_outer("items").alias("pos", "item")).where("pos is not null")
     id_v, qty_v = J.field(F.col("item"), "$.id"), J.field(F.col("item"), "$.quantity")
     items = items.select(
         "request_id", "pos",

@@ -51,3 +51,23 @@ def test_replay_thresholds_gather_no_lists(spark, sf01):
     text = plan_text(replay_thresholds(candidates))
     assert "collect_list" not in text and "collect_set" not in text
     assert "partial_min" in text
+
+
+def test_order_bodies_are_parsed_once_per_use(spark, sf01):
+    from storelytics.operators.order_intake import judge_order_requests
+    from storelytics.sources.requests import read_log
+
+    plan = judge_order_requests(read_log(spark, sf01, "order_requests"), read_store(spark, sf01).products)
+    # Two columns of the request share one, and the list of items has its own.
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("parseJson") <= 3
+
+
+def test_only_a_list_of_items_counts_as_requests(spark):
+    from storelytics.operators.order_intake import parse_order_bodies
+
+    # Made-up bodies.
+    lists = ['{"requests": []}', '{"requests": [null, 1, "a", {"id": 1}, [2]]}']
+    others = ['{"requests": null}', '{"requests": {"a": 1}}', '{"requests": "[1]"}', '{"requests": 5}', "[]", "{}", "no JSON", "", None]
+    parsed = parse_order_bodies(spark.createDataFrame([(b,) for b in lists + others], "body string"))
+    assert {row.body for row in parsed.where("requests_ok").collect()} == set(lists)
+    assert parsed.where("requests_ok is null or requests_ok <> (items is not null)").isEmpty()
