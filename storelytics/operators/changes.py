@@ -49,20 +49,25 @@ def apply_changes(old: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(changes.where("change <> 'deleted'").select(F.col("key").alias(key), *[f"new.{c}" for c in others]))
 
 
-def checksum(table: DataFrame) -> tuple:
-    """The number of rows and two sums of their 64-bit hashes: the same for equal tables, in any order of rows.
-
-    No row is moved for it.
-    """
+def checksum_columns(table: DataFrame) -> list[Column]:
+    """Aggregates that are the same for equal tables, in any order of rows: the number of rows, and two sums of their 64-bit hashes."""
     # A hash passes over nulls, so it is also told where they are.
     values = [value for name in table.columns for value in (F.col(name).isNull(), F.col(name))]
-    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")) for seed in (1, 2)]
-    return tuple(table.agg(F.count(F.lit(1)), *sums).first())
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")).alias(f"sum_{seed}") for seed in (1, 2)]
+    return [F.count(F.lit(1)).alias("rows"), *sums]
+
 
+def checksum(table: DataFrame) -> dict:
+    """The ``checksum_columns`` of ``table``. No row is moved for it."""
+    return table.agg(*checksum_columns(table)).first().asDict()
 
-def same_rows(one: DataFrame, other: DataFrame) -> bool:
-    """Whether no row differs. Rows are compared one by one only if the checksums differ."""
-    return checksum(one) == checksum(other.select(one.columns)) or row_changes(one, other).isEmpty()
+
+def same_rows(one: DataFrame, other: DataFrame, other_sum: dict | None = None) -> bool:
+    """Whether no row differs. Rows are compared one by one only if the checksums differ.
+
+    ``other_sum`` is the checksum of ``other`` in the column order of ``one``, if it is known already.
+    """
+    return checksum(one) == (other_sum or checksum(other.select(one.columns))) or row_changes(one, other).isEmpty()
 
 
 def _without_texts(table: DataFrame) -> DataFrame:

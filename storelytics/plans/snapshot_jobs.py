@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storelytics.functions.ids import max_id
@@ -81,9 +81,18 @@ def store_update_run(spark: SparkSession, root: str, **options: str) -> DataFram
     return reduce(DataFrame.unionByName, counted)
 
 
-def write_changes(old: dict[str, DataFrame], new: dict[str, DataFrame], path: str) -> None:
-    """Write, per table, every row that differs between two snapshots, with its new values."""
-    write_tables({name: changes.row_changes(table, new[name]) for name, table in old.items()}, path)
+def write_changes(old: dict[str, DataFrame], new: dict[str, DataFrame], path: str) -> dict[str, dict]:
+    """Write, per table, every row that differs between two snapshots, with its new values.
+
+    Returns the checksums of the new tables, taken as their rows are compared.
+    """
+    sums = {name: Observation() for name in old}
+    found = {}
+    for name, table in old.items():
+        compared = new[name].select(table.columns)
+        found[name] = changes.row_changes(table, compared.observe(sums[name], *changes.checksum_columns(compared)))
+    write_tables(found, path)
+    return {name: observed.get for name, observed in sums.items()}
 
 
 def read_changes(spark: SparkSession, names: list[str], path: str) -> DataFrame:
@@ -110,10 +119,10 @@ def sync_snapshot(spark: SparkSession, old: dict[str, DataFrame], new: dict[str,
     Raises an error if the copy isn't the same as ``new`` afterwards.
     """
     path = out or new_run_dir(spark, "store_changes")
-    write_changes(old, new, f"{path}/changes")
+    sums = write_changes(old, new, f"{path}/changes")
     update_copy(spark, old, f"{path}/changes", f"{path}/copy")
     for name, table in new.items():
         copy = spark.read.parquet(table_path(f"{path}/copy", name))
-        if not changes.same_rows(copy, table):
+        if not changes.same_rows(copy, table, sums[name]):
             raise ValueError(f"The updated copy of {name} differs from the new snapshot.")
     return read_changes(spark, list(old), f"{path}/changes")

@@ -94,6 +94,19 @@ def test_changes_bring_an_old_copy_up_to_date(spark):
     assert tuple(changes.count_changes(old, new).first()) == (5, 1, 1, 3, 5)
 
 
+def test_new_tables_are_read_once_for_their_changes_and_checksums(spark, monkeypatch):
+    summed, checksum = [], changes.checksum
+    monkeypatch.setattr(changes, "checksum", lambda table: summed.append(table) or checksum(table))
+    schema = "id long, a string, b double"
+    old = spark.createDataFrame([(1, "x", None), (2, None, 2.0)], schema)
+    new = spark.createDataFrame([("y", 2.0, 2), (None, None, 3)], "a string, b double, id long")
+    assert snapshot_jobs.sync_snapshot(spark, {"t": old, "empty": old.limit(0)}, {"t": new, "empty": old.limit(0)}).count() == 3
+    assert len(summed) == 2 and all(table.inputFiles() for table in summed)  # the written copies alone
+    monkeypatch.setattr(changes, "apply_changes", lambda table, found: table)
+    with pytest.raises(ValueError, match="updated copy of t differs"):
+        snapshot_jobs.sync_snapshot(spark, {"t": old}, {"t": new})
+
+
 def test_equal_tables_are_told_by_their_checksums(spark, monkeypatch):
     schema = "id long, a string, b string"
     rows = [(1, "x", None), (2, None, "x"), (3, "", "y")]
